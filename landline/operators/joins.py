@@ -1,0 +1,20 @@
+"""Join helpers with an explicit, checked broadcast decision."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup side may have before it is broadcast to every task. Lookup tables in this package
+# are lists such as watchlist names; a list larger than this is joined by shuffle instead.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast for ``df`` only after counting it under ``max_rows``.
+
+    The count is a cheap job over an already small, projected side. Beyond the limit the plain
+    DataFrame is returned and Spark plans a shuffle join (AQE may still demote it at runtime).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
