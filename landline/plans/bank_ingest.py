@@ -83,10 +83,14 @@ def refresh_reports(spark: SparkSession, root: str) -> dict[str, str]:
 def transactions_csv_load_job(spark: SparkSession, tables: str) -> DataFrame:
     """Parse the transactions feed; write loaded rows and the quarantine; return the loaded rows."""
     root = new_run_dir(spark, "transactions_csv_load")
-    rows, rejects = transactions_csv_load(read_table(spark, tables, "bank_landing_lines"))
-    rejects.write.parquet(f"{root}/quarantine")
-    rows.write.parquet(f"{root}/transactions")
-    return spark.read.parquet(f"{root}/transactions")
+    lines = read_table(spark, tables, "bank_landing_lines").where(F.col("feed") == "transactions")
+    parsed = landed_csv.parse_feed(lines, TRANSACTION_FIELDS)
+    parsed.write.parquet(f"{root}/parsed")
+    checked = spark.read.parquet(f"{root}/parsed")
+    checked.where(F.col("_reason").isNotNull()).select(
+        "file_name", "feed", "line_number", "line", F.col("_reason").alias("reason")
+    ).write.parquet(f"{root}/quarantine")
+    return landed_csv.loaded_rows(checked, TRANSACTION_FIELDS)
 
 
 def bank_feed_rejects_job(spark: SparkSession, tables: str) -> DataFrame:

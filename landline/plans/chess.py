@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from landline.functions import json_fields as J
 from landline.operators.joins import broadcast_if_small
 from landline.operators.latest import pick_per_key
-from landline.session import new_run_dir
+from landline.session import materialize, new_run_dir
 from landline.tables import CHESS_LANDING, read_table
 
 MODES = ("blitz", "bullet", "rapid")
@@ -178,8 +178,9 @@ def best_by_mode(stats: DataFrame, info: DataFrame, mode: str = "blitz") -> Data
 def best_side_by_side(stats: DataFrame, info: DataFrame) -> DataFrame:
     """Every combination of the blitz, bullet and rapid leaders.
 
-    Each part holds only the players tied at the top of one mode, so the combination stays small;
-    it is joined on a constant key with both later parts broadcast.
+    Each part holds only the players tied at the top of one mode (times their repeated profiles),
+    so the combination stays small. The parts are joined on a constant key; AQE measures the parts
+    at runtime and broadcasts them.
     """
     parts = []
     for m in MODES:
@@ -187,7 +188,7 @@ def best_side_by_side(stats: DataFrame, info: DataFrame) -> DataFrame:
         parts.append(b.select(F.col("username").alias(f"{m}_username"), f"best_{m}", F.lit(1).alias("_one")))
     out = parts[0]
     for p in parts[1:]:
-        out = out.join(broadcast_if_small(p, 100_000), "_one", "inner")
+        out = out.join(p, "_one", "inner")
     return out.select("blitz_username", "best_blitz", "bullet_username", "best_bullet", "rapid_username", "best_rapid")
 
 
@@ -270,7 +271,8 @@ def _elements(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _typed(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    e = _elements(spark, tables)
+    """Typed stats, profiles and live list over elements parsed once and checkpointed."""
+    e = materialize(_elements(spark, tables))
     return shred_stats(e), shred_info(e), shred_list(e)
 
 

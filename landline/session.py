@@ -37,3 +37,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the work root; never reused across runs."""
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and return the reloaded DataFrame.
+
+    Used where one expensive intermediate result (for example JSON parsed out of whole files) feeds
+    several later plans: they read the checkpoint instead of recomputing it, and the lineage is cut.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
