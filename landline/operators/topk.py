@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 def top_with_ties(df: DataFrame, value: str, k: int, rank_name: str = "rank") -> DataFrame:
     """Rows whose ``rank`` (1 + number of rows with a larger ``value``) is at most ``k``.
 
-    NULL values never rank. Ties at the boundary are all kept.
+    NULL values never rank. Ties at the boundary are all kept. ``df`` is read twice (cut-off and
+    filter), so pass a materialised DataFrame when it is expensive to compute.
     """
     ranked_input = df.where(F.col(value).isNotNull())
     cutoff = ranked_input.select(value).orderBy(F.col(value).desc()).limit(k).agg(F.min(value)).scalar()

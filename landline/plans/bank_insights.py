@@ -16,6 +16,7 @@ from landline.operators.latest import pick_per_key
 from landline.operators.lists import sorted_value_list
 from landline.operators.topk import top_with_ties
 from landline.plans.bank_reports import AS_OF, fraud_detection, spend_per_customer, watchlist_names
+from landline.session import materialize
 from landline.tables import read_table
 
 RISK_ORDER = {"low": 1, "medium": 2, "high": 3}
@@ -25,11 +26,7 @@ def customer_profile_360(
     customers: DataFrame, credit: DataFrame, transactions: DataFrame, as_of: dt.date = AS_OF
 ) -> DataFrame:
     """One row per customer: worst credit and utilization risk, spending totals and tenure."""
-    cust = customers.groupBy("customer_id").agg(
-        F.first("first_name").alias("first_name"),
-        F.first("last_name").alias("last_name"),
-        F.first("customer_since").alias("customer_since"),
-    )
+    cust = customers.select("customer_id", "first_name", "last_name", "customer_since").distinct()
     reports = credit.select(
         "customer_id",
         risk.credit_risk_level("credit_score", "bankruptcies").alias("_level"),
@@ -84,7 +81,7 @@ def top_merchants_by_spend(transactions: DataFrame, k: int = 20) -> DataFrame:
         .groupBy("merchant_name")
         .agg(risk.as_money(risk.money_sum("amount")).alias("total_amount"), F.count(F.lit(1)).alias("transactions"))
     )
-    ranked = top_with_ties(per_merchant, "total_amount", k, "spend_rank")
+    ranked = top_with_ties(materialize(per_merchant), "total_amount", k, "spend_rank")
     return ranked.select("merchant_name", "total_amount", "transactions", F.col("spend_rank").cast("int"))
 
 

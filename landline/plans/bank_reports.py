@@ -44,10 +44,12 @@ def flag_watchlisted(transactions: DataFrame, watchlist: DataFrame, out: str = "
 
 
 def customer_copies(customers: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per customer_id with ``columns`` and the number of identical copies in the master."""
-    return customers.groupBy("customer_id").agg(
-        *[F.first(c).alias(c) for c in columns if c != "customer_id"], F.count(F.lit(1)).alias("_copies")
-    )
+    """One row per customer_id with ``columns`` and the number of identical copies in the master.
+
+    Rows with equal customer_id are copies, so grouping by all ``columns`` gives one group per id;
+    grouping keys (unlike ``first`` of a string) keep the aggregate a hash aggregate.
+    """
+    return customers.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def spend_per_customer(transactions: DataFrame) -> DataFrame:

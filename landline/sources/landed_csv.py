@@ -86,8 +86,7 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 def file_audit(checked: DataFrame) -> DataFrame:
     """Per file: data lines read, rows loaded and lines rejected (files with no data lines included)."""
-    return checked.groupBy("file_name").agg(
-        F.first("feed").alias("feed"),
+    return checked.groupBy("file_name", "feed").agg(
         F.count(F.when(F.col("_data"), 1)).alias("lines_read"),
         F.count(F.when(F.col("_data") & F.col("_reason").isNull(), 1)).alias("rows_loaded"),
         F.count(F.when(F.col("_data"), F.col("_reason"))).alias("rows_rejected"),
@@ -96,8 +95,7 @@ def file_audit(checked: DataFrame) -> DataFrame:
 
 def landed_file_inventory(lines: DataFrame) -> DataFrame:
     """Per landed file: feed, landing time, number of lines and size in bytes (UTF-8, with newlines)."""
-    return lines.groupBy("file_name").agg(
-        F.first("feed").alias("feed"),
+    return lines.groupBy("file_name", "feed").agg(
         F.max("modified_at").alias("modified_at"),
         F.count(F.lit(1)).alias("line_count"),
         F.sum(F.octet_length("line") + 1).cast("bigint").alias("size_bytes"),

@@ -87,8 +87,7 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
 def audit(spark: SparkSession, root: str) -> DataFrame:
     """Per file totals over every micro-batch that read some of its lines."""
     parts = read_table_or_empty(spark, f"{root}/audit", AUDIT_SCHEMA)
-    return parts.groupBy("file_name").agg(
-        F.first("feed").alias("feed"),
+    return parts.groupBy("file_name", "feed").agg(
         F.sum("lines_read").cast("bigint").alias("lines_read"),
         F.sum("rows_loaded").cast("bigint").alias("rows_loaded"),
         F.sum("rows_rejected").cast("bigint").alias("rows_rejected"),
