@@ -341,3 +341,85 @@ JOIN n ON lower(regexp_replace(t.merchant_name, '^\\s+|\\s+$', '', 'g'))
         = lower(regexp_replace(n.entity_name, '^\\s+|\\s+$', '', 'g'))
 WHERE t.merchant_name NOT IN (SELECT entity_name FROM n)
 """
+
+
+# ---------------------------------------------------------------------------------------------
+# Further bank views
+# ---------------------------------------------------------------------------------------------
+
+def customer_currency_spend(transactions: DataFrame) -> DataFrame:
+    """Per customer and currency: transactions, exact total amount, first and last transaction time.
+
+    The bank's reports add amounts of all currencies as stored; this view keeps them apart.
+    """
+    known = transactions.where(F.col("customer_id").isNotNull())
+    return known.groupBy("customer_id", "currency").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        risk.as_money(risk.money_sum("amount")).alias("total_amount"),
+        F.min("transaction_date").alias("first_transaction"),
+        F.max("transaction_date").alias("last_transaction"),
+    )
+
+
+def flag_rates_by_category_channel(transactions: DataFrame) -> DataFrame:
+    """Share of transactions the bank flagged, per merchant category (as stored) and channel."""
+    g = transactions.groupBy("merchant_category", "channel").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count(F.when(F.col("is_flagged"), 1)).alias("flagged"),
+        F.count("is_flagged").alias("_known"),
+    )
+    return g.select(
+        "merchant_category", "channel", "transactions", "flagged",
+        F.try_divide(F.col("flagged").cast("double"), F.col("_known").cast("double")).alias("flagged_share"),
+    )
+
+
+LATE_AFTER_DAYS = 20
+
+
+def late_arrivals_by_month(transactions: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per (year, month) of transaction_date: rows loaded more than ``late_after_days`` days after the
+    transaction, and the longest delay in days. Months without late rows are absent."""
+    delay = F.datediff(F.to_date("loaded_at"), F.to_date("transaction_date"))
+    late = transactions.where(F.col("transaction_date").isNotNull()).withColumn("_delay", delay).where(
+        F.col("_delay") > late_after_days
+    )
+    return late.groupBy(F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("late_rows"), F.max("_delay").cast("bigint").alias("max_delay_days")
+    )
+
+
+def customer_currency_spend_job(spark: SparkSession, tables: str) -> DataFrame:
+    return customer_currency_spend(_t(spark, tables, "bank_transactions"))
+
+
+def flag_rates_by_category_channel_job(spark: SparkSession, tables: str) -> DataFrame:
+    return flag_rates_by_category_channel(_t(spark, tables, "bank_transactions"))
+
+
+def late_arrivals_by_month_job(spark: SparkSession, tables: str) -> DataFrame:
+    return late_arrivals_by_month(_t(spark, tables, "bank_transactions"))
+
+
+CUSTOMER_CURRENCY_SPEND_SQL = """
+SELECT customer_id, currency, COUNT(*) AS transactions,
+       CAST(SUM(CAST(amount AS DECIMAL(28,6))) AS DOUBLE) AS total_amount,
+       min(transaction_date) AS first_transaction, max(transaction_date) AS last_transaction
+FROM bank_transactions WHERE customer_id IS NOT NULL GROUP BY 1, 2
+"""
+
+FLAG_RATES_BY_CATEGORY_CHANNEL_SQL = """
+SELECT merchant_category, channel, COUNT(*) AS transactions, COUNT(*) FILTER (WHERE is_flagged) AS flagged,
+       CAST(COUNT(*) FILTER (WHERE is_flagged) AS DOUBLE) / CAST(NULLIF(COUNT(is_flagged), 0) AS DOUBLE)
+         AS flagged_share
+FROM bank_transactions GROUP BY 1, 2
+"""
+
+LATE_ARRIVALS_BY_MONTH_SQL = """
+SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month,
+       COUNT(*) AS late_rows, CAST(max(CAST(loaded_at AS DATE) - CAST(transaction_date AS DATE)) AS BIGINT)
+         AS max_delay_days
+FROM bank_transactions
+WHERE transaction_date IS NOT NULL AND CAST(loaded_at AS DATE) - CAST(transaction_date AS DATE) > 20
+GROUP BY 1, 2
+"""

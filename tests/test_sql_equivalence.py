@@ -34,6 +34,9 @@ CASES = [
     (staged.staged_name_counts_job, staged.STAGED_NAME_COUNTS_SQL),
     (staged.staged_sample_join_export_job, staged.STAGED_SAMPLE_JOIN_SQL),
     (generate.bank_tables_export_csv_job, generate.EXPORT_COUNTS_SQL),
+    (bank_insights.customer_currency_spend_job, bank_insights.CUSTOMER_CURRENCY_SPEND_SQL),
+    (bank_insights.flag_rates_by_category_channel_job, bank_insights.FLAG_RATES_BY_CATEGORY_CHANNEL_SQL),
+    (bank_insights.late_arrivals_by_month_job, bank_insights.LATE_ARRIVALS_BY_MONTH_SQL),
 ]
 
 
