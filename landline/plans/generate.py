@@ -44,6 +44,16 @@ NAME_STEMS = ["Ridge", "Stone", "Field", "Brook", "Vale", "Crest", "Lake", "Pine
 NAME_KINDS = ["Logistics", "Foods", "Travel", "Books", "Energy", "Outfitters", "Pharmacy", "Telecom", "Motors", "Cafe"]
 NAME_SUFFIXES = ["", ", LLC", ", Inc", " Group", ", Ltd", " Partners"]
 CITIES = ["Northfield", "Lakeport", "Westford", "Ashhaven", "Clearton", "Redfield", "Oakton", "Bayview"]
+# Customer master values.
+GENDERS = ["Male", "Female", "Other"]
+OCCUPATIONS = ["Engineer", "Doctor", "Teacher", "Artist", "Lawyer"]
+INCOME_BRACKETS = ["low", "middle", "high"]
+HOME_COUNTRIES = ["Arland", "Belmora", "Corvia", "Dunmark", "Estoria", "Falland"]
+FIRST_NAMES = ["Ada", "Bela", "Cato", "Dara", "Emil", "Fina", "Goran", "Hana", "Ivo", "Juna", "Kai", "Lena"]
+LAST_NAMES = ["Arden", "Brook", "Colm", "Dorne", "Ellis", "Fairn", "Grey", "Holt", "Ives", "Jory", "Kerr", "Lund"]
+STREETS = ["Oak", "Maple", "Cedar", "Pine", "Elm", "Birch", "Willow", "Ash"]
+STREET_KINDS = ["St", "Ave", "Rd", "Ln", "Blvd"]
+EMAIL_DOMAINS = ["mailbox.example", "post.example", "inbox.example"]
 
 _TWO_POW_53 = float(1 << 53)
 
@@ -86,6 +96,33 @@ def _date_between(seed: int, column: str, row: Column, start: dt.date, end: dt.d
     return F.date_add(F.lit(start), _below(seed, column, row, days + 1).cast("int"))
 
 
+def generate_customers(spark: SparkSession, n: int = 1_000, seed: int = SEED, as_of: dt.date = AS_OF) -> DataFrame:
+    """Customer master rows: ages 18 to 80 at ``as_of``, categories drawn evenly, some addresses with commas."""
+    i = F.col("id")
+    first = _pick(FIRST_NAMES, seed, "first_name", i)
+    last = _pick(LAST_NAMES, seed, "last_name", i)
+    age_days = _below(seed, "date_of_birth", i, (80 - 18) * 365) + F.lit(18 * 365)
+    apartment = F.when(_uniform(seed, "apartment", i) < 0.3,
+                       F.concat(F.lit(", Apt. "), (_below(seed, "apt_no", i, 400) + 1).cast("string"))).otherwise(F.lit(""))
+    return spark.range(n).select(
+        _uuid(seed, "customer_id", i).alias("customer_id"),
+        first.alias("first_name"),
+        last.alias("last_name"),
+        F.date_sub(F.lit(as_of), age_days.cast("int")).alias("date_of_birth"),
+        _pick(GENDERS, seed, "gender", i).alias("gender"),
+        F.lower(F.concat(first, F.lit("."), last, _below(seed, "email_no", i, 1000).cast("string"), F.lit("@"),
+                         _pick(EMAIL_DOMAINS, seed, "email_domain", i))).alias("email"),
+        F.lpad((_below(seed, "phone", i, 9_000_000_000) + F.lit(1_000_000_000)).cast("string"), 10, "0").alias("phone_number"),
+        F.concat((_below(seed, "house", i, 9000) + 100).cast("string"), F.lit(" "), _pick(STREETS, seed, "street", i),
+                 F.lit(" "), _pick(STREET_KINDS, seed, "street_kind", i), apartment).alias("address"),
+        _pick(CITIES, seed, "city", i).alias("city"),
+        _pick(HOME_COUNTRIES, seed, "country", i).alias("country"),
+        _pick(OCCUPATIONS, seed, "occupation", i).alias("occupation"),
+        _pick(INCOME_BRACKETS, seed, "income_bracket", i).alias("income_bracket"),
+        _date_between(seed, "customer_since", i, FIRST_OPEN_DATE, as_of).alias("customer_since"),
+    )
+
+
 def numbered_customers(customers: DataFrame, seed: int) -> DataFrame:
     """Distinct customer ids numbered 0..n-1 in hash order."""
     ids = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
