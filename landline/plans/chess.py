@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from landline.functions import json_fields as J
 from landline.operators.joins import broadcast_if_small
+from landline.operators.json_flatten import json_flatten
 from landline.operators.latest import pick_per_key
 from landline.session import materialize, new_run_dir
 from landline.tables import CHESS_LANDING, read_table
@@ -57,8 +58,10 @@ def rejected_files(landing: DataFrame) -> DataFrame:
 
 def raw_elements(landing: DataFrame) -> DataFrame:
     """One row per array element of every valid file: feed, file_name, modified_at, position, element."""
-    parsed = file_elements(landing).where(F.col("_elements").isNotNull())
-    return parsed.select("feed", "file_name", "modified_at", F.posexplode("_elements").alias("position", "element"))
+    docs = landing.select("feed", "file_name", "modified_at", J.parse(F.col("body")).alias("doc"))
+    arrays = docs.where(J.array_elements(F.col("doc")).isNotNull())
+    flat = json_flatten(arrays, "doc", "e")
+    return flat.select("feed", "file_name", "modified_at", F.col("e_pos").alias("position"), F.col("e_value").alias("element"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -99,8 +102,9 @@ def shred_stats_rows(elements: DataFrame) -> DataFrame:
     Arrays of records multiply rows across modes; an absent mode or empty array keeps the player
     with NULL fields.
     """
-    per_player = elements.where(F.col("feed") == "stats").select(
-        F.explode(F.try_variant_get("element", "$", "map<string,variant>")).alias("username", "_p")
+    stats_docs = elements.where(F.col("feed") == "stats").select("element")
+    per_player = json_flatten(stats_docs, "element", "u").where(F.col("u_key").isNotNull()).select(
+        F.col("u_key").alias("username"), F.col("u_value").alias("_p")
     )
     p = F.col("_p")
     staged = per_player.select(
