@@ -110,3 +110,13 @@ def start_transactions_to_load(spark: SparkSession, stage_folder: str, file_name
     """Promote a transactions stage table (a folder, or one file in it) to a load table."""
     source = stream_table(spark, stage_folder, TRANSACTIONS, file_name)
     return append_to_table(source, load_path, checkpoint, trigger)
+
+
+def pending_stage_rows(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Stage rows of ``feed`` whose landed file has not reached the load table yet.
+
+    Reads both tables as batches and anti-joins on ``source_file``; the promotion query's
+    checkpoint is not touched, so looking does not consume anything.
+    """
+    loaded_files = load_table(spark, root, feed).select("source_file").distinct()
+    return stage_table(spark, root, feed).join(loaded_files, "source_file", "left_anti")

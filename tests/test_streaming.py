@@ -86,3 +86,20 @@ def test_person_merge_stream_in_two_batches_equals_one(spark, sf001, tmp_path):
     once = person.merge_people(spark.createDataFrame([], person.PERSON), person.person_records(lines))
     got = person.current_people(spark, root)
     assert got.exceptAll(once).count() == 0 and once.exceptAll(got).count() == 0
+
+
+def test_pending_stage_rows_are_shown_without_consuming(spark, sf001, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "bank")
+    lines = spark.read.parquet(f"{sf001}/bank_landing_lines.parquet").where(F.col("feed") == "transactions")
+    files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    _land(lines.where(F.col("file_name") == files[0]), landing, 1)
+    finish(bank_feeds.start_feed_ingest(stream_table(spark, f"{landing}/*", BANK_LANDING_LINES), root, CATCH_UP))
+    finish([bank_feeds.start_stage_to_load(spark, root, "transactions", CATCH_UP)])
+    _land(lines.where(F.col("file_name") != files[0]), landing, 2)
+    finish(bank_feeds.start_feed_ingest(stream_table(spark, f"{landing}/*", BANK_LANDING_LINES), root, CATCH_UP))
+    pending = bank_feeds.pending_stage_rows(spark, root, "transactions")
+    first = pending.count()
+    assert first > 0 and {r[0] for r in pending.select("source_file").distinct().collect()} == set(files[1:])
+    assert bank_feeds.pending_stage_rows(spark, root, "transactions").count() == first
+    finish([bank_feeds.start_stage_to_load(spark, root, "transactions", CATCH_UP)])
+    assert bank_feeds.pending_stage_rows(spark, root, "transactions").count() == 0
