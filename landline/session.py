@@ -18,19 +18,20 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session, setting a local one only if unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; on a cluster jobs need a shared folder for their tables"
         )
     root = tempfile.mkdtemp(prefix="landline-")
     spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 
