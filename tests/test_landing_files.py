@@ -63,3 +63,21 @@ def test_json_documents_from_files(spark, tmp_path, sf001):
     from_files = chess.shred_stats(chess.raw_elements(docs))
     from_table = chess.chess_shred_stats_job(spark, sf001)
     assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
+
+
+def test_person_lines_from_files(spark, tmp_path, sf001):
+    from collections import defaultdict
+
+    from landline.plans import person
+
+    landing = tmp_path / "person_landing"
+    files = defaultdict(list)
+    for r in spark.read.parquet(f"{sf001}/person_landing.parquet").collect():
+        files[r.file_name].append((r.line_number, r.body))
+    (landing / "person").mkdir(parents=True)
+    for i, (_, lines) in enumerate(sorted(files.items())):
+        text = "\n".join(body for _, body in sorted(lines)) + "\n"
+        (landing / "person" / f"{i:03d}.jsonl").write_text(text, encoding="utf-8")
+    from_files = person.shred_single(person.from_landed_lines(landing_files.landed_lines(spark, str(landing))))
+    from_table = person.shred_single(spark.read.parquet(f"{sf001}/person_landing.parquet"))
+    assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
