@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup side may have before it is broadcast to every task. Lookup tables in this package
-# are lists such as watchlist names; a list larger than this is joined by shuffle instead.
+# Limits for a lookup side sent to every task: rows, and bytes of its values. Lookup tables in
+# this package are lists such as watchlist names or a fixed-size sample; a side beyond either
+# limit is joined by shuffle instead (AQE may still broadcast it once it has measured it).
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast for ``df`` only after counting it under ``max_rows``.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast for ``df`` only after measuring it under ``max_rows`` and ``max_bytes``.
 
-    The count is a cheap job over an already small, projected side. Beyond the limit the plain
-    DataFrame is returned and Spark plans a shuffle join (AQE may still demote it at runtime).
+    One small job counts the rows (stopping after ``max_rows + 1``) and adds up the text length of
+    every value, so both the row count and the payload are proven before anything is broadcast.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    sized = df.limit(max_rows + 1).select(
+        sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 8 for c in df.columns), F.lit(0)).alias("_b")
+    )
+    rows, size = sized.agg(F.count(F.lit(1)), F.coalesce(F.sum("_b"), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df

@@ -1,0 +1,17 @@
+"""The broadcast decision is made on measured rows and bytes."""
+
+from landline.operators.joins import broadcast_if_small
+
+
+def _is_broadcast(df):
+    return "broadcast" in str(df._jdf.queryExecution().logical()).lower()
+
+
+def test_small_side_is_hinted(spark):
+    assert _is_broadcast(broadcast_if_small(spark.range(10)))
+
+
+def test_too_many_rows_or_bytes_is_not_hinted(spark):
+    assert not _is_broadcast(broadcast_if_small(spark.range(100), max_rows=50))
+    wide = spark.range(100).selectExpr("repeat('x', 1000) AS s")
+    assert not _is_broadcast(broadcast_if_small(wide, max_bytes=10_000))
