@@ -29,10 +29,28 @@ def is_data_line(line_number: Column, line: Column) -> Column:
     return (line_number > 1) & ~csv_fields.is_blank(line)
 
 
-def _typed_fields(line: Column, layout: T.StructType) -> tuple[list[Column], Column]:
-    """Typed values of a line by position, and the reason it is rejected (NULL if loaded)."""
-    names = [f.name for f in layout.fields]
-    raw = csv_fields.split_fields(line, names)
+def _names(layout: T.StructType) -> list[str]:
+    return [f.name for f in layout.fields]
+
+
+def _with_fields(lines: DataFrame, layouts: Mapping[str, T.StructType], by_feed: bool = True) -> DataFrame:
+    """Add each line's split fields (``_raw_<feed>``) and its field count ``_n``.
+
+    With ``by_feed`` a line is split only by the layout of its own ``feed``; without it, every
+    line is split by the single layout given. The split is computed once per line behind a
+    generator (``inline`` of a one-element array): Catalyst then cannot copy the CSV parser into
+    every expression that reads a field, which would parse each line once per field.
+    """
+    parts = []
+    for feed, layout in layouts.items():
+        split = csv_fields.split_fields(F.col("line"), _names(layout))
+        parts.append((F.when(F.col("feed") == feed, split) if by_feed else split).alias(f"_raw_{feed}"))
+    parts.append(csv_fields.field_count(F.col("line")).alias("_n"))
+    return lines.select("*", F.inline(F.array(F.struct(*parts))))
+
+
+def _typed_fields(raw: Column, n: Column, layout: T.StructType) -> tuple[list[Column], Column]:
+    """Typed values from already split fields, and the reason a line is rejected (NULL if loaded)."""
     bad_value: Column = F.lit(False)
     typed = []
     for f in layout.fields:
@@ -40,16 +58,17 @@ def _typed_fields(line: Column, layout: T.StructType) -> tuple[list[Column], Col
         value = csv_fields.convert(text, f.dataType)
         typed.append(value.alias(f.name))
         bad_value = bad_value | (text.isNotNull() & value.isNull())
-    reason = F.when(csv_fields.field_count(line) != len(names), FIELD_COUNT).when(bad_value, BAD_VALUE)
+    reason = F.when(n != len(layout.fields), FIELD_COUNT).when(bad_value, BAD_VALUE)
     return typed, reason
 
 
 def parse_feed(lines: DataFrame, layout: T.StructType) -> DataFrame:
-    """Data lines of one feed parsed by position into ``layout`` plus ``file_name``, ``line_number``,
-    ``line`` and ``_reason`` (NULL for a loaded row)."""
+    """Data lines parsed by position into ``layout`` plus ``feed``, ``file_name``, ``line_number``,
+    ``line`` and ``_reason`` (NULL for a loaded row). Every line is read with ``layout``."""
     data = lines.where(is_data_line(F.col("line_number"), F.col("line")))
-    typed, reason = _typed_fields(F.col("line"), layout)
-    return data.select(*typed, "feed", "file_name", "line_number", "line", reason.alias("_reason"))
+    split = _with_fields(data, {"layout": layout}, by_feed=False)
+    typed, reason = _typed_fields(F.col("_raw_layout"), F.col("_n"), layout)
+    return split.select(*typed, "feed", "file_name", "line_number", "line", reason.alias("_reason"))
 
 
 def loaded_rows(parsed: DataFrame, layout: T.StructType) -> DataFrame:
@@ -62,16 +81,17 @@ def loaded_rows(parsed: DataFrame, layout: T.StructType) -> DataFrame:
 def line_checks(lines: DataFrame, layouts: Mapping[str, T.StructType]) -> DataFrame:
     """Every landed line with ``_data`` (is a data line) and ``_reason`` (why a data line is rejected).
 
-    One projection for all feeds: the layout is picked by the line's ``feed``.
+    One pass for all feeds: the layout is picked by the line's ``feed``.
     """
+    split = _with_fields(lines, layouts)
     reason: Column | None = None
     for feed, layout in layouts.items():
-        _, r = _typed_fields(F.col("line"), layout)
+        _, r = _typed_fields(F.col(f"_raw_{feed}"), F.col("_n"), layout)
         cond = F.col("feed") == feed
         reason = F.when(cond, r) if reason is None else reason.when(cond, r)
     reason = reason.otherwise(F.lit(UNKNOWN_FEED)) if reason is not None else F.lit(UNKNOWN_FEED)
     data = is_data_line(F.col("line_number"), F.col("line"))
-    return lines.select(
+    return split.select(
         "feed", "file_name", "modified_at", "line_number", "line",
         data.alias("_data"), F.when(data, reason).alias("_reason"),
     )
