@@ -6,7 +6,7 @@ explicit about what they accept, so that bad values become NULL instead of faili
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DIGITS = r"^[0-9]+$"
@@ -20,6 +20,15 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``, the VARIANT parsed from column ``text``, computed once per row.
+
+    The parse sits behind a generator (``inline`` of a one-element array), so filters and
+    projections that read ``out`` several times never copy the parser into each of them.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse(F.col(text)).alias(out)))))
+
+
 def array_elements(doc: Column) -> Column:
     """The elements of a JSON array as ``array<variant>``; NULL for anything that is not an array."""
     return F.try_variant_get(doc, "$", "array<variant>")

@@ -52,13 +52,13 @@ def file_audit(landing: DataFrame) -> DataFrame:
 
 def rejected_files(landing: DataFrame) -> DataFrame:
     """Landed files whose body is not a JSON array, kept whole."""
-    ok = J.array_elements(J.parse(F.col("body"))).isNotNull()
-    return landing.where(~ok).select("feed", "file_name", "modified_at", "body")
+    docs = J.with_parsed(landing.select("feed", "file_name", "modified_at", "body"), "body", "_doc")
+    return docs.where(J.array_elements(F.col("_doc")).isNull()).select("feed", "file_name", "modified_at", "body")
 
 
 def raw_elements(landing: DataFrame) -> DataFrame:
     """One row per array element of every valid file: feed, file_name, modified_at, position, element."""
-    docs = landing.select("feed", "file_name", "modified_at", J.parse(F.col("body")).alias("doc"))
+    docs = J.with_parsed(landing.select("feed", "file_name", "modified_at", "body"), "body", "doc").drop("body")
     arrays = docs.where(J.array_elements(F.col("doc")).isNotNull())
     flat = json_flatten(arrays, "doc", "e")
     return flat.select("feed", "file_name", "modified_at", F.col("e_pos").alias("position"), F.col("e_value").alias("element"))
