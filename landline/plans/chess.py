@@ -347,11 +347,11 @@ def chess_live_leaderboard_job(spark: SparkSession, tables: str) -> DataFrame:
 def chess_feed_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
     """Catch-up run of the incremental chess ingest; returns the per-file audit."""
     from landline.streaming import chess_feeds
-    from landline.streaming.runner import CATCH_UP, finish, stream_table
+    from landline.streaming.runner import CATCH_UP, stream_table
 
     root = new_run_dir(spark, "chess_feed_ingest")
     landing = stream_table(spark, tables, CHESS_LANDING, "chess_landing.parquet")
-    finish(chess_feeds.start_chess_ingest(landing, root, CATCH_UP))
+    chess_feeds.catch_up(spark, landing, root, CATCH_UP)
     return spark.read.parquet(f"{root}/audit")
 
 
@@ -385,11 +385,11 @@ def write_leaderboards(stats: DataFrame, info: DataFrame, live: DataFrame, root:
 def chess_landing_to_leaderboards_job(spark: SparkSession, tables: str) -> DataFrame:
     """Landed files -> raw and typed tables -> every leaderboard; returns the live leaderboard."""
     from landline.streaming import chess_feeds
-    from landline.streaming.runner import CATCH_UP, finish, stream_table
+    from landline.streaming.runner import CATCH_UP, stream_table
 
     root = new_run_dir(spark, "chess_landing_to_leaderboards")
     landing = stream_table(spark, tables, CHESS_LANDING, "chess_landing.parquet")
-    finish(chess_feeds.start_chess_ingest(landing, root, CATCH_UP))
+    chess_feeds.catch_up(spark, landing, root, CATCH_UP)
     stats, info, live = chess_feeds.typed_tables(spark, root)
     paths = write_leaderboards(stats, info, live, root)
     board = spark.read.parquet(paths["live_leaderboard"])

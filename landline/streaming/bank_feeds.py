@@ -44,12 +44,19 @@ def stage_schema(feed: str) -> T.StructType:
     ])
 
 
-def start_feed_ingest(lines: DataFrame, root: str, trigger: dict) -> list[StreamingQuery]:
-    """Start the queries that load a stream of landed lines into stage, quarantine and audit tables."""
+def start_feed_ingest(lines: DataFrame, root: str, trigger: dict,
+                      feed_lines: dict[str, DataFrame] | None = None) -> list[StreamingQuery]:
+    """Start the queries that load a stream of landed lines into stage, quarantine and audit tables.
+
+    ``feed_lines`` may give each feed its own stream (for example its own landing sub-folder), so
+    that a stage query reads only that feed's files; otherwise it filters ``lines`` by feed.
+    """
     queries = []
     load_time = F.current_timestamp().cast("timestamp_ntz")
     for feed, (table, layout) in BANK_FEEDS.items():
-        parsed = landed_csv.parse_feed(lines.where(F.col("feed") == feed), layout)
+        source = (feed_lines or {}).get(feed)
+        own = source if source is not None else lines.where(F.col("feed") == feed)
+        parsed = landed_csv.parse_feed(own, layout)
         rows = landed_csv.loaded_rows(parsed, layout).withColumn("loaded_at", load_time)
         queries.append(append_to_table(rows, f"{root}/stage/{table}", f"{root}/_checkpoints/stage_{table}", trigger))
     checked = landed_csv.line_checks(lines, LAYOUTS)

@@ -1,4 +1,4 @@
-"""Incremental load of landed chess JSON files.
+"""Incremental load of landed chess JSON files, in two layers.
 
 Layout under ``root``::
 
@@ -8,38 +8,65 @@ Layout under ``root``::
     typed/list, typed/info, typed/stats   shredded tables (stats without primary_key)
     _checkpoints/<query>/
 
-Every table has one writer, a file-sink query with its own checkpoint, so a restart neither skips
-nor repeats a landed file. ``primary_key`` is added to stats when the table is read.
+The first layer parses each landed document once into the raw element tables; the second streams
+from those tables (through their file-sink logs, so only committed files are seen) into the typed
+tables, so no document is parsed twice. Every table has one writer with its own checkpoint: a
+restart neither skips nor repeats a file. ``primary_key`` is added to stats when it is read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from landline.plans import chess
-from landline.streaming.runner import append_to_table
+from landline.streaming.runner import append_to_table, finish, stream_table
 
 FEEDS = ("list", "info", "stats")
+RAW_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType()), T.StructField("file_name", T.StringType()),
+    T.StructField("modified_at", T.TimestampNTZType()), T.StructField("position", T.IntegerType()),
+    T.StructField("element", T.VariantType()),
+])
 
 
-def start_chess_ingest(landing: DataFrame, root: str, trigger: dict) -> list[StreamingQuery]:
-    """Start the queries that load a stream of landed chess files under ``root``."""
-    q = []
+def _sink(df: DataFrame, root: str, name: str, trigger: dict) -> StreamingQuery:
+    return append_to_table(df, f"{root}/{name}", f"{root}/_checkpoints/{name.replace('/', '_')}", trigger)
 
-    def sink(df: DataFrame, name: str) -> None:
-        q.append(append_to_table(df, f"{root}/{name}", f"{root}/_checkpoints/{name.replace('/', '_')}", trigger))
 
-    elements = chess.raw_elements(landing)
+def start_chess_ingest(landing: DataFrame, root: str, trigger: dict,
+                       feed_documents: dict[str, DataFrame] | None = None) -> list[StreamingQuery]:
+    """Landed documents -> raw element tables per feed, quarantine and audit.
+
+    ``feed_documents`` may give each feed its own stream (its own landing sub-folder), so a raw
+    query reads only that feed's files.
+    """
+    queries = []
     for feed in FEEDS:
-        sink(elements.where(F.col("feed") == feed), f"raw/{feed}")
-    sink(chess.rejected_files(landing), "quarantine")
-    sink(chess.file_audit(landing), "audit")
-    sink(chess.shred_list(elements), "typed/list")
-    sink(chess.shred_info(elements, keep_position=True), "typed/info")
-    sink(chess.shred_stats_rows(elements), "typed/stats")
-    return q
+        source = (feed_documents or {}).get(feed)
+        own = source if source is not None else landing.where(F.col("feed") == feed)
+        queries.append(_sink(chess.raw_elements(own), root, f"raw/{feed}", trigger))
+    queries.append(_sink(chess.rejected_files(landing), root, "quarantine", trigger))
+    queries.append(_sink(chess.file_audit(landing), root, "audit", trigger))
+    return queries
+
+
+def start_chess_typed(spark: SparkSession, root: str, trigger: dict) -> list[StreamingQuery]:
+    """Raw element tables -> typed list, profile and stats tables."""
+    raw = {feed: stream_table(spark, f"{root}/raw/{feed}", RAW_SCHEMA) for feed in FEEDS}
+    return [
+        _sink(chess.shred_list(raw["list"]), root, "typed/list", trigger),
+        _sink(chess.shred_info(raw["info"], keep_position=True), root, "typed/info", trigger),
+        _sink(chess.shred_stats_rows(raw["stats"]), root, "typed/stats", trigger),
+    ]
+
+
+def catch_up(spark: SparkSession, landing: DataFrame, root: str, trigger: dict) -> None:
+    """One catch-up pass through both layers."""
+    finish(start_chess_ingest(landing, root, trigger))
+    finish(start_chess_typed(spark, root, trigger))
 
 
 def typed_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -35,7 +35,8 @@ def test_export_land_and_ingest_files(spark, tmp_path):
 
     def run():
         lines = landing_files.landed_lines(spark, landing, streaming=True)
-        finish(bank_feeds.start_feed_ingest(lines, root, CATCH_UP))
+        own = {f: landing_files.landed_lines(spark, f"{landing}/{f}", feed=f, streaming=True) for f in first}
+        finish(bank_feeds.start_feed_ingest(lines, root, CATCH_UP, own))
 
     run()
     audit = bank_feeds.audit(spark, root).groupBy("feed").agg(F.sum("rows_loaded").alias("n"), F.sum("rows_rejected").alias("bad"))

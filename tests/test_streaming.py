@@ -103,3 +103,28 @@ def test_pending_stage_rows_are_shown_without_consuming(spark, sf001, tmp_path):
     assert bank_feeds.pending_stage_rows(spark, root, "transactions").count() == first
     finish([bank_feeds.start_stage_to_load(spark, root, "transactions", CATCH_UP)])
     assert bank_feeds.pending_stage_rows(spark, root, "transactions").count() == 0
+
+
+def test_chess_layers_resume_without_repeats(spark, sf001, tmp_path):
+    from landline.plans import chess
+    from landline.streaming import chess_feeds
+    from landline.tables import CHESS_LANDING
+
+    src, root = str(tmp_path / "landing"), str(tmp_path / "chess")
+    landing = spark.read.parquet(f"{sf001}/chess_landing.parquet")
+    names = sorted(r[0] for r in landing.select("file_name").collect())
+    _land(landing.where(F.col("file_name").isin(names[::2])), src, 1)
+
+    def run():
+        chess_feeds.catch_up(spark, stream_table(spark, f"{src}/*", CHESS_LANDING), root, CATCH_UP)
+
+    run()
+    _land(landing.where(~F.col("file_name").isin(names[::2])), src, 2)
+    run()
+    run()
+    stats, info, live = chess_feeds.typed_tables(spark, root)
+    elements = chess.raw_elements(landing)
+    for got, want in [(stats, chess.shred_stats(elements)), (info, chess.shred_info(elements)),
+                      (live, chess.shred_list(elements))]:
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.parquet(f"{root}/audit").count() == landing.count()
