@@ -128,3 +128,18 @@ def test_chess_layers_resume_without_repeats(spark, sf001, tmp_path):
                       (live, chess.shred_list(elements))]:
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(f"{root}/audit").count() == landing.count()
+
+
+def test_person_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    root = str(tmp_path / "people")
+    # Made-up person lines for the test.
+    first = [("f1", None, i + 1, f'{{"id": {i}, "name": "p{i}", "seq": 1}}') for i in range(2000)]
+    second = [("f2", None, 1, '{"id": 7, "name": "renamed", "seq": 2}'), ("f2", None, 2, '{"id": null, "seq": 5}')]
+    schema = "file_name string, modified_at timestamp_ntz, line_number bigint, body string"
+    person.merge_batch_into(spark, root, spark.createDataFrame(first, schema), 0)
+    person.merge_batch_into(spark, root, spark.createDataFrame(second, schema), 1)
+    log = spark.read.parquet(f"{root}/bucket_versions")
+    assert log.where("version = 1").count() == 1
+    assert log.where("version = 0").count() == person.BUCKETS
+    table = {r.id: r.name for r in person.current_people(spark, root).collect()}
+    assert len(table) == 2001 and table[7] == "renamed" and table[8] == "p8" and None in table
