@@ -35,18 +35,14 @@ INFO_COLUMNS = (
 # Raw elements
 # ---------------------------------------------------------------------------------------------
 
-def file_elements(landing: DataFrame) -> DataFrame:
-    """Per landed file: the parsed outer array (NULL when the body is not a JSON array)."""
-    return landing.select("feed", "file_name", "modified_at", J.array_elements(J.parse(F.col("body"))).alias("_elements"))
-
-
 def file_audit(landing: DataFrame) -> DataFrame:
     """Per landed file: number of elements loaded and whether the file was rejected."""
-    parsed = file_elements(landing)
-    return parsed.select(
+    docs = J.with_parsed(landing.select("feed", "file_name", "body"), "body", "_doc")
+    elements = J.array_elements(F.col("_doc"))
+    return docs.select(
         "file_name", "feed",
-        F.coalesce(F.size("_elements"), F.lit(0)).cast("bigint").alias("elements"),
-        F.col("_elements").isNull().alias("rejected"),
+        F.coalesce(F.size(elements), F.lit(0)).cast("bigint").alias("elements"),
+        elements.isNull().alias("rejected"),
     )
 
 
