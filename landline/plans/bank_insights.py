@@ -127,9 +127,14 @@ def transactions_dedup(transactions: DataFrame) -> DataFrame:
 
 
 def orphan_transactions(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Transactions whose customer_id is NULL or unknown to the customer master."""
+    """Transactions whose customer_id is NULL or unknown to the customer master.
+
+    Rows without a customer_id are orphans by definition and bypass the anti join, which would
+    otherwise send all of them to one task.
+    """
     known = customers.select("customer_id").distinct()
-    orphans = transactions.join(known, "customer_id", "left_anti")
+    unknown = transactions.where(F.col("customer_id").isNotNull()).join(known, "customer_id", "left_anti")
+    orphans = unknown.unionByName(transactions.where(F.col("customer_id").isNull()))
     return orphans.select(
         "transaction_id", "customer_id", "transaction_date", "amount", "source_file",
         F.when(F.col("customer_id").isNull(), "missing customer_id").otherwise("unknown customer").alias("reason"),

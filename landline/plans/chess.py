@@ -215,9 +215,19 @@ def best_blitz_by_country(stats: DataFrame, info: DataFrame) -> DataFrame:
 
 
 def rating_by_status(stats: DataFrame, info: DataFrame) -> DataFrame:
-    """Average ratings and players with a country per membership status (stats right-joined)."""
-    i = info.select(F.col("primary_key").alias("_pk"), "status", "country")
-    j = i.join(stats, i["_pk"] == stats["primary_key"], "right")
+    """Average ratings and players with a country per membership status (stats right-joined).
+
+    Stats rows without a primary_key cannot match a profile; they bypass the join (an outer join
+    would send every NULL key to one task) and join the NULL-status group directly.
+    """
+    ratings = ["last_blitz", "last_bullet", "last_rapid"]
+    i = info.where(F.col("primary_key").isNotNull()).select(F.col("primary_key").alias("_pk"), "status", "country")
+    keyed = stats.where(F.col("primary_key").isNotNull()).select("primary_key", *ratings)
+    matched = i.join(keyed, i["_pk"] == keyed["primary_key"], "right").select("status", "country", *ratings)
+    unkeyed = stats.where(F.col("primary_key").isNull()).select(
+        F.lit(None).cast("string").alias("status"), F.lit(None).cast("string").alias("country"), *ratings
+    )
+    j = matched.unionByName(unkeyed)
     g = j.groupBy("status").agg(
         F.round(F.avg("last_blitz"), 2).alias("average_blitz"),
         F.round(F.avg("last_bullet"), 2).alias("average_bullet"),

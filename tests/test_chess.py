@@ -183,3 +183,38 @@ def test_feed_ingest_audit(spark, sf001):
             doc = None
         want = (len(doc), False) if isinstance(doc, list) else (0, True)
         assert audit[name] == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rating_by_status_matches_python(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    info, stats = py_info(folder), py_stats(folder)
+    groups = defaultdict(lambda: [[], [], [], 0])
+    for s in stats:
+        matches = [i for i in info if s[13] is not None and i[9] == s[13]]
+        for i in matches or [None]:
+            g = groups[i[7] if i else None]
+            for k, v in enumerate((s[0], s[4], s[8])):
+                if v is not None:
+                    g[k].append(v)
+            g[3] += 1 if i and i[2] is not None else 0
+
+    def avg(values):
+        if not values:
+            return None
+        return float(Decimal(sum(values)) / Decimal(len(values)))
+
+    want = []
+    for status, (b, u, r, n) in groups.items():
+        if b or u or r:
+            want.append((status, avg(b), avg(u), avg(r), n))
+    got = [tuple(r) for r in chess.chess_rating_by_status_job(spark, folder).collect()]
+    assert len(got) == len(want)
+    by_status = {w[0]: w for w in want}
+    for row in got:
+        w = by_status[row[0]]
+        assert row[4] == w[4]
+        for a, b in zip(row[1:4], w[1:4]):
+            assert (a is None and b is None) or abs(a - b) <= 0.005 + 1e-9
+    key = [tuple(1e18 if v is None else -v for v in (r[4], r[1], r[2], r[3])) for r in got]
+    assert key == sorted(key) or len(got) < 2
