@@ -94,10 +94,12 @@ def transactions_csv_load_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def bank_feed_rejects_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every rejected data line of the five feeds, with the reason."""
     return bank_feed_rejects(read_table(spark, tables, "bank_landing_lines"))
 
 
 def list_landed_files_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Inventory of landed bank files: feed, landing time, line count and size in bytes."""
     return landed_csv.landed_file_inventory(read_table(spark, tables, "bank_landing_lines"))
 
 
@@ -119,6 +121,7 @@ def bank_stage_to_load_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pending_transaction_rows_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stage rows loaded after the consumer's position; reading them does not move the position."""
     return pending_transaction_rows(read_table(spark, tables, "bank_transactions"))
 
 

@@ -181,54 +181,66 @@ def _t(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def customer_profile_360_job(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per customer: worst credit and utilization risk, spending totals and tenure."""
     return customer_profile_360(
         _t(spark, tables, "bank_customers"), _t(spark, tables, "credit_reports"), _t(spark, tables, "bank_transactions")
     )
 
 
 def segment_risk_matrix_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of customers per (spending category, credit risk level)."""
     return segment_risk_matrix(
         _t(spark, tables, "bank_customers"), _t(spark, tables, "credit_reports"), _t(spark, tables, "bank_transactions")
     )
 
 
 def account_types_by_customer_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Each account holder's account types as one sorted, comma-separated text."""
     return account_types_by_customer(_t(spark, tables, "bank_accounts"))
 
 
 def account_portfolio_summary_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Account counts, balances and credit limits by type, status and currency."""
     return account_portfolio_summary(_t(spark, tables, "bank_accounts"))
 
 
 def top_merchants_by_spend_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Merchants ranked by total amount; every merchant ranked k or better, ties included."""
     return top_merchants_by_spend(_t(spark, tables, "bank_transactions"))
 
 
 def watchlist_merchant_exposure_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per watchlisted name: listings, highest risk, and the transactions made with that merchant."""
     return watchlist_merchant_exposure(_t(spark, tables, "watchlist_entities"), _t(spark, tables, "bank_transactions"))
 
 
 def fraud_label_trend_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly transactions and amounts per fraud label."""
     return fraud_label_trend(_t(spark, tables, "bank_transactions"), _t(spark, tables, "watchlist_entities"))
 
 
 def transactions_dedup_job(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per transaction_id: the first load (earliest loaded_at, then smallest source_file)."""
     return transactions_dedup(_t(spark, tables, "bank_transactions"))
 
 
 def orphan_transactions_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Transactions whose customer_id is NULL or unknown to the customer master."""
     return orphan_transactions(_t(spark, tables, "bank_transactions"), _t(spark, tables, "bank_customers"))
 
 
 def watchlist_screening_normalized_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Transactions that match a watchlist name only after trimming and lower-casing both sides."""
     return watchlist_screening_normalized(_t(spark, tables, "bank_transactions"), _t(spark, tables, "watchlist_entities"))
 
 
 def monthly_active_customers_approx_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct active customers per month (HyperLogLog++, mergeable across tasks)."""
     return monthly_active_customers_approx(_t(spark, tables, "bank_transactions"))
 
 
 def transaction_amount_quantiles_approx_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amounts per merchant category."""
     return transaction_amount_quantiles_approx(_t(spark, tables, "bank_transactions"))
 
 
@@ -395,14 +407,17 @@ def late_arrivals_by_month(transactions: DataFrame, late_after_days: int = LATE_
 
 
 def customer_currency_spend_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per customer and currency: transactions, exact total amount, first and last transaction time."""
     return customer_currency_spend(_t(spark, tables, "bank_transactions"))
 
 
 def flag_rates_by_category_channel_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of transactions the bank flagged, per merchant category (as stored) and channel."""
     return flag_rates_by_category_channel(_t(spark, tables, "bank_transactions"))
 
 
 def late_arrivals_by_month_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per month: rows loaded more than 20 days after their transaction, and the longest delay."""
     return late_arrivals_by_month(_t(spark, tables, "bank_transactions"))
 
 

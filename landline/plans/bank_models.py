@@ -140,6 +140,7 @@ def spending_clusters(features: DataFrame, k: int = 4, seed: int = 42, max_iter:
 
 
 def customer_spending_clusters_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Segment every customer into k-means clusters of spending, credit and tenure features."""
     feats = customer_features(
         read_table(spark, tables, "bank_customers"), read_table(spark, tables, "bank_transactions"),
         read_table(spark, tables, "credit_reports"),

@@ -287,65 +287,79 @@ def _typed(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, Data
 
 
 def chess_shred_list_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Live-player list feed shredded into username and live flag."""
     return shred_list(_elements(spark, tables))
 
 
 def chess_shred_info_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten typed profile columns per profile element (with file landing time and position if asked)."""
     return shred_info(_elements(spark, tables))
 
 
 def chess_shred_stats_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Ratings feed shredded into one row per player and record, with primary_key looked up."""
     return shred_stats(_elements(spark, tables))
 
 
 def chess_current_profiles_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest profile per username: from the latest landed file, then the later array element."""
     return current_profiles(_elements(spark, tables))
 
 
 def chess_win_rates_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Games played, wins and win rate per (username, mode) over rows with a complete record."""
     return win_rates(shred_stats_rows(_elements(spark, tables)))
 
 
 def chess_best_by_mode_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles of every player at the top ``last_<mode>`` over all stats rows (ties kept)."""
     stats, info, _ = _typed(spark, tables)
     return best_by_mode(stats, info, "blitz")
 
 
 def chess_best_side_by_side_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every combination of the blitz, bullet and rapid leaders."""
     stats, info, _ = _typed(spark, tables)
     return best_side_by_side(stats, info)
 
 
 def chess_best_named_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Name, blitz rating and FIDE rating of the best blitz player among those with a profile."""
     stats, info, _ = _typed(spark, tables)
     return best_named(stats, info)
 
 
 def chess_best_blitz_by_country_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per profile country, the best blitz player(s) with a profile."""
     stats, info, _ = _typed(spark, tables)
     return best_blitz_by_country(stats, info)
 
 
 def chess_rating_by_status_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Average ratings and players with a country per membership status (stats right-joined)."""
     stats, info, _ = _typed(spark, tables)
     return rating_by_status(stats, info)
 
 
 def chess_titled_count_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of profiles with a title."""
     return titled_count(shred_info(_elements(spark, tables)))
 
 
 def chess_fide_ranking_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Players with a FIDE rating, highest first, with profile username and title (by primary_key)."""
     stats, info, _ = _typed(spark, tables)
     return fide_ranking(stats, info)
 
 
 def chess_fide_by_title_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean FIDE rating per title (profiles and stats joined on username), highest first."""
     stats, info, _ = _typed(spark, tables)
     return fide_by_title(stats, info)
 
 
 def chess_live_leaderboard_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Ratings of every live player, best blitz first, then bullet, then rapid; no limit."""
     stats, info, live = _typed(spark, tables)
     return live_leaderboard(stats, info, live)
 

@@ -273,22 +273,26 @@ def _generated_job(spark: SparkSession, tables: str, job: str, feed: str, build)
 
 
 def generate_accounts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Generate accounts owned by existing customers, store them and land them as CSV."""
     customers = read_table(spark, tables, "bank_customers")
     return _generated_job(spark, tables, "generate_accounts", "accounts", lambda: generate_accounts(spark, customers))
 
 
 def generate_transactions_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Generate transactions with planted flagged and ten-times anomalies, store and land them as CSV."""
     customers = read_table(spark, tables, "bank_customers")
     return _generated_job(spark, tables, "generate_transactions", "transactions",
                           lambda: generate_transactions(spark, customers))
 
 
 def generate_credit_data_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Generate one credit report per existing customer, store and land them as CSV."""
     customers = read_table(spark, tables, "bank_customers")
     return _generated_job(spark, tables, "generate_credit_data", "credit_data", lambda: generate_credit_data(customers))
 
 
 def generate_watchlist_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Generate a watchlist drawn from merchants seen in transactions, store and land it as CSV."""
     txns = read_table(spark, tables, "bank_transactions")
     return _generated_job(spark, tables, "generate_watchlist", "watchlist", lambda: generate_watchlist(spark, txns))
 
@@ -334,6 +338,7 @@ def export_bank_tables(spark: SparkSession, tables: dict[str, DataFrame], landin
 
 
 def bank_tables_export_csv_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the five bank tables as header CSV to a landing folder and count rows read back."""
     import uuid
 
     root = new_run_dir(spark, "bank_tables_export_csv")

@@ -76,16 +76,19 @@ def shopper_profiles_unload_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def staged_shopper_scan_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The exported files as a named view of 17 text columns."""
     _, folder = _export(spark, tables, "staged_shopper_scan")
     return staged_shopper_scan(spark, folder)
 
 
 def staged_shopper_lookup_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Point lookup of customer key '42' straight from the exported files."""
     _, folder = _export(spark, tables, "staged_shopper_lookup")
     return staged_lookup(staged_shopper_scan(spark, folder))
 
 
 def staged_name_counts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers per first and last name, counted straight from the exported files."""
     _, folder = _export(spark, tables, "staged_name_counts")
     return staged_name_counts(staged_shopper_scan(spark, folder))
 
