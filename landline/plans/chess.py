@@ -312,9 +312,12 @@ def chess_win_rates_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def chess_best_by_mode_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Profiles of every player at the top ``last_<mode>`` over all stats rows (ties kept)."""
+    """Top players of each mode written as one table per mode; returns the blitz table."""
     stats, info, _ = _typed(spark, tables)
-    return best_by_mode(stats, info, "blitz")
+    root = new_run_dir(spark, "chess_best_by_mode")
+    for mode in MODES:
+        best_by_mode(stats, info, mode).write.parquet(f"{root}/best_{mode}")
+    return spark.read.parquet(f"{root}/best_blitz")
 
 
 def chess_best_side_by_side_job(spark: SparkSession, tables: str) -> DataFrame:
