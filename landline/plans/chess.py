@@ -281,9 +281,16 @@ def _elements(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _typed(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Typed stats, profiles and live list over elements parsed once and checkpointed."""
+    """Typed stats, profiles and live list for the leaderboards, each computed once.
+
+    Elements, profiles and stats are checkpointed: leaderboards read them several times (scalar
+    subqueries, joins), and re-deriving stats from VARIANT values each time costs more than the
+    checkpoints.
+    """
     e = materialize(_elements(spark, tables))
-    return shred_stats(e), shred_info(e), shred_list(e)
+    info = materialize(shred_info(e))
+    stats = materialize(attach_primary_key(shred_stats_rows(e), info))
+    return stats, info, shred_list(e)
 
 
 def chess_shred_list_job(spark: SparkSession, tables: str) -> DataFrame:
