@@ -421,7 +421,7 @@ def chess_landing_to_leaderboards_job(spark: SparkSession, tables: str) -> DataF
     landing = stream_table(spark, tables, CHESS_LANDING, "chess_landing.parquet")
     chess_feeds.catch_up(spark, landing, root, CATCH_UP)
     stats, info, live = chess_feeds.typed_tables(spark, root)
-    paths = write_leaderboards(stats, info, live, root)
+    paths = write_leaderboards(materialize(stats), info, live, root)
     board = spark.read.parquet(paths["live_leaderboard"])
     return board.orderBy(
         F.col("last_blitz").desc_nulls_last(), F.col("last_bullet").desc_nulls_last(), F.col("last_rapid").desc_nulls_last()
