@@ -35,9 +35,18 @@ INFO_COLUMNS = (
 # Raw elements
 # ---------------------------------------------------------------------------------------------
 
+def parsed_documents(landing: DataFrame) -> DataFrame:
+    """Landed files with ``_doc``, the parsed body (NULL when it is not JSON), parsed once."""
+    return J.with_parsed(landing.select("feed", "file_name", "modified_at", "body"), "body", "_doc")
+
+
 def file_audit(landing: DataFrame) -> DataFrame:
     """Per landed file: number of elements loaded and whether the file was rejected."""
-    docs = J.with_parsed(landing.select("feed", "file_name", "body"), "body", "_doc")
+    return audit_of(parsed_documents(landing))
+
+
+def audit_of(docs: DataFrame) -> DataFrame:
+    """File audit of documents already carrying ``_doc``."""
     elements = J.array_elements(F.col("_doc"))
     return docs.select(
         "file_name", "feed",
@@ -48,7 +57,11 @@ def file_audit(landing: DataFrame) -> DataFrame:
 
 def rejected_files(landing: DataFrame) -> DataFrame:
     """Landed files whose body is not a JSON array, kept whole."""
-    docs = J.with_parsed(landing.select("feed", "file_name", "modified_at", "body"), "body", "_doc")
+    return rejected_of(parsed_documents(landing))
+
+
+def rejected_of(docs: DataFrame) -> DataFrame:
+    """Rejected files among documents already carrying ``_doc``."""
     return docs.where(J.array_elements(F.col("_doc")).isNull()).select("feed", "file_name", "modified_at", "body")
 
 
@@ -382,7 +395,7 @@ def chess_feed_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
     root = new_run_dir(spark, "chess_feed_ingest")
     landing = stream_table(spark, tables, CHESS_LANDING, "chess_landing.parquet")
     chess_feeds.catch_up(spark, landing, root, CATCH_UP)
-    return spark.read.parquet(f"{root}/audit")
+    return chess_feeds.audit(spark, root)
 
 
 LEADERBOARDS = (

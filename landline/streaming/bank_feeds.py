@@ -3,14 +3,15 @@
 Layout under ``root``::
 
     stage/<table>/        typed rows per feed, with source_file and loaded_at (one file sink each)
-    quarantine/           rejected data lines with file, position, text and reason
+    quarantine/           rejected data lines with file, position, text and reason (per batch)
     audit/                per file and micro-batch: lines read, rows loaded, rows rejected
     load/<table>/         load tables fed from the stage tables
     _checkpoints/<query>/ one checkpoint per query
 
-Each table has exactly one writer. Stage and quarantine tables use the file sink, whose log makes
-a replayed micro-batch invisible twice; the audit is written per batch id and overwritten on
-replay, so it is idempotent too.
+Each table has exactly one writer. Stage tables, which feed the load streams, use the file sink,
+whose log makes a replayed micro-batch invisible twice. Quarantine and audit are terminal: one
+query writes both per batch id, overwriting on replay, so they are idempotent too and every new
+line is checked once for both.
 """
 
 from __future__ import annotations
@@ -21,7 +22,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from landline.sources import landed_csv
-from landline.streaming.runner import append_to_table, read_table_or_empty, stream_table
+from landline.streaming.runner import (
+    append_to_table,
+    read_batch_tables,
+    read_table_or_empty,
+    start_batch_tables,
+    stream_table,
+)
 from landline.tables import BANK_FEEDS, TRANSACTIONS
 
 AUDIT_SCHEMA = T.StructType([
@@ -60,20 +67,11 @@ def start_feed_ingest(lines: DataFrame, root: str, trigger: dict,
         rows = landed_csv.loaded_rows(parsed, layout).withColumn("loaded_at", load_time)
         queries.append(append_to_table(rows, f"{root}/stage/{table}", f"{root}/_checkpoints/stage_{table}", trigger))
     checked = landed_csv.line_checks(lines, LAYOUTS)
-    queries.append(append_to_table(
-        landed_csv.rejected_lines(checked), f"{root}/quarantine", f"{root}/_checkpoints/quarantine", trigger
+    queries.append(start_batch_tables(
+        checked, root,
+        {"quarantine": landed_csv.rejected_lines, "audit": landed_csv.file_audit},
+        f"{root}/_checkpoints/checked", trigger,
     ))
-
-    def write_audit(batch: DataFrame, batch_id: int) -> None:
-        audit = landed_csv.file_audit(landed_csv.line_checks(batch, LAYOUTS))
-        audit.write.mode("overwrite").parquet(f"{root}/audit/batch_id={batch_id}")
-
-    queries.append(
-        lines.writeStream.foreachBatch(write_audit)
-        .option("checkpointLocation", f"{root}/_checkpoints/audit")
-        .trigger(**trigger)
-        .start()
-    )
     return queries
 
 
@@ -88,12 +86,12 @@ def load_table(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return read_table_or_empty(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    return read_batch_tables(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
 
 def audit(spark: SparkSession, root: str) -> DataFrame:
     """Per file totals over every micro-batch that read some of its lines."""
-    parts = read_table_or_empty(spark, f"{root}/audit", AUDIT_SCHEMA)
+    parts = read_batch_tables(spark, f"{root}/audit", AUDIT_SCHEMA)
     return parts.groupBy("file_name", "feed").agg(
         F.sum("lines_read").cast("bigint").alias("lines_read"),
         F.sum("rows_loaded").cast("bigint").alias("rows_loaded"),

@@ -3,14 +3,15 @@
 Layout under ``root``::
 
     raw/<feed>/          one row per array element (VARIANT), with file name, landing time, position
-    quarantine/          files whose body is not a JSON array, kept whole for repair
-    audit/               per file: elements loaded and whether it was rejected
+    quarantine/          files whose body is not a JSON array, kept whole for repair (per batch)
+    audit/               per file: elements loaded and whether it was rejected (per batch)
     typed/list, typed/info, typed/stats   shredded tables (stats without primary_key)
     _checkpoints/<query>/
 
 The first layer parses each landed document once into the raw element tables; the second streams
 from those tables (through their file-sink logs, so only committed files are seen) into the typed
-tables, so no document is parsed twice. Every table has one writer with its own checkpoint: a
+tables, so no document is parsed twice. Quarantine and audit are terminal tables written by one
+query per batch id (overwritten on replay). Every table has one writer with its own checkpoint: a
 restart neither skips nor repeats a file. ``primary_key`` is added to stats when it is read.
 """
 
@@ -22,7 +23,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from landline.plans import chess
-from landline.streaming.runner import append_to_table, finish, stream_table
+from landline.streaming.runner import (
+    append_to_table,
+    finish,
+    read_batch_tables,
+    start_batch_tables,
+    stream_table,
+)
 
 FEEDS = ("list", "info", "stats")
 RAW_SCHEMA = T.StructType([
@@ -48,8 +55,10 @@ def start_chess_ingest(landing: DataFrame, root: str, trigger: dict,
         source = (feed_documents or {}).get(feed)
         own = source if source is not None else landing.where(F.col("feed") == feed)
         queries.append(_sink(chess.raw_elements(own), root, f"raw/{feed}", trigger))
-    queries.append(_sink(chess.rejected_files(landing), root, "quarantine", trigger))
-    queries.append(_sink(chess.file_audit(landing), root, "audit", trigger))
+    queries.append(start_batch_tables(
+        chess.parsed_documents(landing), root, {"quarantine": chess.rejected_of, "audit": chess.audit_of},
+        f"{root}/_checkpoints/checked", trigger,
+    ))
     return queries
 
 
@@ -75,3 +84,14 @@ def typed_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
     stats = chess.attach_primary_key(spark.read.parquet(f"{root}/typed/stats"), info)
     live = spark.read.parquet(f"{root}/typed/list")
     return stats, info, live
+
+
+AUDIT_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("feed", T.StringType()),
+    T.StructField("elements", T.LongType()), T.StructField("rejected", T.BooleanType()),
+])
+
+
+def audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: elements loaded and whether it was rejected."""
+    return read_batch_tables(spark, f"{root}/audit", AUDIT_SCHEMA)

@@ -56,3 +56,28 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+
+
+def start_batch_tables(df: DataFrame, root: str, tables: dict, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Write several terminal tables from one stream, each micro-batch parsed once.
+
+    ``tables`` maps a table folder under ``root`` to a function of the micro-batch DataFrame. Each
+    batch is written to ``<table>/batch_id=<n>`` with overwrite, so a replayed batch replaces its own
+    output and nothing is written twice. Use it for tables that no stream reads downstream (audits,
+    quarantines); tables that feed other streams use the file sink (:func:`append_to_table`).
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, build in tables.items():
+                build(batch).write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def read_batch_tables(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table written by :func:`start_batch_tables`, without its batch_id column."""
+    return read_table_or_empty(spark, path, schema).select(*schema.fieldNames())

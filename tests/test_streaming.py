@@ -127,7 +127,7 @@ def test_chess_layers_resume_without_repeats(spark, sf001, tmp_path):
     for got, want in [(stats, chess.shred_stats(elements)), (info, chess.shred_info(elements)),
                       (live, chess.shred_list(elements))]:
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert spark.read.parquet(f"{root}/audit").count() == landing.count()
+    assert chess_feeds.audit(spark, root).count() == landing.count()
 
 
 def test_person_merge_rewrites_only_touched_buckets(spark, tmp_path):
