@@ -90,10 +90,15 @@ def held_out_auc(scored: DataFrame) -> float:
 def fraud_flag_classifier_job(spark: SparkSession, tables: str) -> DataFrame:
     """Train, save the model, record held-out AUC, and return a score for every transaction."""
     root = new_run_dir(spark, "fraud_flag_classifier")
-    model, feats = train_flag_classifier(read_table(spark, tables, "bank_transactions"))
-    model.write().overwrite().save(f"{root}/model")
-    scored = score_transactions(PipelineModel.load(f"{root}/model"), feats)
-    scored.write.parquet(f"{root}/scores")
+    feats = transaction_features(read_table(spark, tables, "bank_transactions")).persist()
+    try:
+        train = feats.where(~F.col("held_out") & F.col("label").isNotNull())
+        model = classifier_pipeline().fit(train)
+        model.write().overwrite().save(f"{root}/model")
+        scored = score_transactions(PipelineModel.load(f"{root}/model"), feats)
+        scored.write.parquet(f"{root}/scores")
+    finally:
+        feats.unpersist()
     scores = spark.read.parquet(f"{root}/scores")
     auc = held_out_auc(scores)
     spark.createDataFrame([("held_out_auc", float(auc))], "metric string, value double").write.parquet(f"{root}/metrics")
@@ -140,9 +145,18 @@ def spending_clusters(features: DataFrame, k: int = 4, seed: int = 42, max_iter:
 
 
 def customer_spending_clusters_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Segment every customer into k-means clusters of spending, credit and tenure features."""
+    """Segment every customer into k-means clusters of spending, credit and tenure features.
+
+    The per-customer features (scans, aggregates, joins) are kept for the job, since the imputer,
+    the scaler, k-means and the final assignment each pass over them; the result is written.
+    """
+    root = new_run_dir(spark, "customer_spending_clusters")
     feats = customer_features(
         read_table(spark, tables, "bank_customers"), read_table(spark, tables, "bank_transactions"),
         read_table(spark, tables, "credit_reports"),
-    )
-    return spending_clusters(feats)
+    ).persist()
+    try:
+        spending_clusters(feats).write.parquet(f"{root}/segments")
+    finally:
+        feats.unpersist()
+    return spark.read.parquet(f"{root}/segments")
