@@ -227,7 +227,11 @@ def best_blitz_by_country(stats: DataFrame, info: DataFrame) -> DataFrame:
     return j.select("country", F.coalesce("name", "username").alias("name"), F.col("last_blitz").alias("best_blitz"), "fide")
 
 
-def rating_by_status(stats: DataFrame, info: DataFrame) -> DataFrame:
+def _desc(name: str, nulls_last: bool):
+    return F.col(name).desc_nulls_last() if nulls_last else F.col(name).desc_nulls_first()
+
+
+def rating_by_status(stats: DataFrame, info: DataFrame, nulls_last: bool = True) -> DataFrame:
     """Average ratings and players with a country per membership status (stats right-joined).
 
     Stats rows without a primary_key cannot match a profile; they bypass the join (an outer join
@@ -248,10 +252,8 @@ def rating_by_status(stats: DataFrame, info: DataFrame) -> DataFrame:
         F.count("country").alias("number_of_streamers"),
     )
     kept = g.where(F.col("average_blitz").isNotNull() | F.col("average_bullet").isNotNull() | F.col("average_rapid").isNotNull())
-    return kept.orderBy(
-        F.col("number_of_streamers").desc_nulls_last(), F.col("average_blitz").desc_nulls_last(),
-        F.col("average_bullet").desc_nulls_last(), F.col("average_rapid").desc_nulls_last(),
-    )
+    return kept.orderBy(*[_desc(c, nulls_last) for c in
+                          ("number_of_streamers", "average_blitz", "average_bullet", "average_rapid")])
 
 
 def titled_count(info: DataFrame) -> DataFrame:
@@ -273,15 +275,18 @@ def fide_by_title(stats: DataFrame, info: DataFrame) -> DataFrame:
     return j.groupBy("title").agg(F.avg("fide").alias("average_fide")).orderBy(F.col("average_fide").desc())
 
 
-def live_leaderboard(stats: DataFrame, info: DataFrame, live: DataFrame) -> DataFrame:
-    """Ratings of every live player, best blitz first, then bullet, then rapid; no limit."""
+def live_leaderboard(stats: DataFrame, info: DataFrame, live: DataFrame, nulls_last: bool = True) -> DataFrame:
+    """Ratings of every live player, best blitz first, then bullet, then rapid; no limit.
+
+    Missing ratings sort last by default, so an unrated player never leads.
+    """
     s = stats.select(F.col("primary_key").alias("_pk"), "last_blitz", "last_bullet", "last_rapid")
     i = info.select("username", "primary_key", F.lower("username").alias("_lu"))
     on_air = live.where(F.col("is_live") == F.lit(True)).select(F.lower("username").alias("_lu"))
     j = i.join(s, i["primary_key"] == s["_pk"], "inner").join(on_air, "_lu", "inner")
     rated = j.where(F.col("last_blitz").isNotNull() | F.col("last_bullet").isNotNull() | F.col("last_rapid").isNotNull())
     return rated.select("username", "last_blitz", "last_bullet", "last_rapid").orderBy(
-        F.col("last_blitz").desc_nulls_last(), F.col("last_bullet").desc_nulls_last(), F.col("last_rapid").desc_nulls_last()
+        *[_desc(c, nulls_last) for c in ("last_blitz", "last_bullet", "last_rapid")]
     )
 
 

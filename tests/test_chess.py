@@ -218,3 +218,13 @@ def test_rating_by_status_matches_python(spark, data_root, scale):
             assert (a is None and b is None) or abs(a - b) <= 0.005 + 1e-9
     key = [tuple(1e18 if v is None else -v for v in (r[4], r[1], r[2], r[3])) for r in got]
     assert key == sorted(key) or len(got) < 2
+
+
+def test_live_leaderboard_null_order_option(spark):
+    # Made-up players for the test.
+    info = spark.createDataFrame([("a", 1), ("b", 2)], "username string, primary_key bigint")
+    stats = spark.createDataFrame([(1, None, 5, 5), (2, 1000, None, None)],
+                                  "primary_key bigint, last_blitz bigint, last_bullet bigint, last_rapid bigint")
+    live = spark.createDataFrame([("A", True), ("b", True)], "username string, is_live boolean")
+    assert [r.username for r in chess.live_leaderboard(stats, info, live).collect()] == ["b", "a"]
+    assert [r.username for r in chess.live_leaderboard(stats, info, live, nulls_last=False).collect()] == ["a", "b"]
