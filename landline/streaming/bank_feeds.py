@@ -45,7 +45,8 @@ LAYOUTS = {feed: layout for feed, (_, layout) in BANK_FEEDS.items()}
 
 
 def stage_schema(feed: str) -> T.StructType:
-    table, layout = BANK_FEEDS[feed]
+    """Columns of a feed's stage and load tables: the feed's fields, source file and load time."""
+    _, layout = BANK_FEEDS[feed]
     return T.StructType(layout.fields + [
         T.StructField("source_file", T.StringType()), T.StructField("loaded_at", T.TimestampNTZType()),
     ])
