@@ -406,6 +406,21 @@ def late_arrivals_by_month(transactions: DataFrame, late_after_days: int = LATE_
     )
 
 
+def account_balances_by_currency(accounts: DataFrame) -> DataFrame:
+    """Per account holder and currency: accounts, exact total balance and total credit limit."""
+    owned = accounts.where(F.col("customer_id").isNotNull())
+    return owned.groupBy("customer_id", "currency").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        risk.as_money(risk.money_sum("current_balance")).alias("total_balance"),
+        risk.as_money(risk.money_sum("credit_limit")).alias("total_credit_limit"),
+    )
+
+
+def account_balances_by_currency_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per account holder and currency: accounts, exact total balance and total credit limit."""
+    return account_balances_by_currency(_t(spark, tables, "bank_accounts"))
+
+
 def customer_currency_spend_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per customer and currency: transactions, exact total amount, first and last transaction time."""
     return customer_currency_spend(_t(spark, tables, "bank_transactions"))
@@ -443,3 +458,10 @@ FROM bank_transactions
 WHERE transaction_date IS NOT NULL AND CAST(loaded_at AS DATE) - CAST(transaction_date AS DATE) > 20
 GROUP BY 1, 2
 """
+
+ACCOUNT_BALANCES_BY_CURRENCY_SQL = """
+SELECT customer_id, currency, COUNT(*) AS accounts,
+       CAST(SUM(CAST(current_balance AS DECIMAL(28,6))) AS DOUBLE) AS total_balance,
+       CAST(SUM(CAST(credit_limit AS DECIMAL(28,6))) AS DOUBLE) AS total_credit_limit
+FROM bank_accounts WHERE customer_id IS NOT NULL GROUP BY 1, 2
+"""

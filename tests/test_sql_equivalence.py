@@ -37,6 +37,7 @@ CASES = [
     (bank_insights.customer_currency_spend_job, bank_insights.CUSTOMER_CURRENCY_SPEND_SQL),
     (bank_insights.flag_rates_by_category_channel_job, bank_insights.FLAG_RATES_BY_CATEGORY_CHANNEL_SQL),
     (bank_insights.late_arrivals_by_month_job, bank_insights.LATE_ARRIVALS_BY_MONTH_SQL),
+    (bank_insights.account_balances_by_currency_job, bank_insights.ACCOUNT_BALANCES_BY_CURRENCY_SQL),
 ]
 
 
