@@ -134,6 +134,29 @@ def shred_stats_rows(elements: DataFrame) -> DataFrame:
     return staged.select(*cols, "fide", "username")
 
 
+def last_games(elements: DataFrame) -> DataFrame:
+    """One row per (username, mode, record) of the ratings feed with the UTC date of its last game."""
+    stats_docs = elements.where(F.col("feed") == "stats").select("element")
+    per_player = json_flatten(stats_docs, "element", "u").where(F.col("u_key").isNotNull()).select(
+        F.col("u_key").alias("username"), F.col("u_value").alias("_p")
+    )
+    modes = F.array(*[
+        F.struct(F.lit(m).alias("mode"), J.records(F.col("_p"), f"$.chess_{m}").alias("recs")) for m in MODES
+    ])
+    records = per_player.select("username", F.explode(modes).alias("_m")).select(
+        "username", F.col("_m.mode").alias("mode"), F.explode("_m.recs").alias("_r")
+    )
+    return records.select("username", "mode", J.date_or_epoch(F.col("_r"), "$.last.date").alias("last_game"))
+
+
+def recent_activity(elements: DataFrame) -> DataFrame:
+    """Per mode and month of the last game: distinct players and records whose last game fell then."""
+    dated = last_games(elements).where(F.col("last_game").isNotNull())
+    return dated.groupBy("mode", F.year("last_game").alias("year"), F.month("last_game").alias("month")).agg(
+        F.countDistinct("username").alias("players"), F.count(F.lit(1)).alias("records")
+    )
+
+
 def attach_primary_key(stats_rows: DataFrame, info: DataFrame) -> DataFrame:
     """Add the largest profile primary_key of exactly the same username (NULL without a profile).
 
@@ -331,6 +354,11 @@ def chess_current_profiles_job(spark: SparkSession, tables: str) -> DataFrame:
     return current_profiles(_elements(spark, tables))
 
 
+def chess_recent_activity_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per mode and month of the last game: distinct players and records whose last game fell then."""
+    return recent_activity(_elements(spark, tables))
+
+
 def chess_win_rates_job(spark: SparkSession, tables: str) -> DataFrame:
     """Games played, wins and win rate per (username, mode) over rows with a complete record."""
     return win_rates(shred_stats_rows(_elements(spark, tables)))

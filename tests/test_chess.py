@@ -228,3 +228,20 @@ def test_live_leaderboard_null_order_option(spark):
     live = spark.createDataFrame([("A", True), ("b", True)], "username string, is_live boolean")
     assert [r.username for r in chess.live_leaderboard(stats, info, live).collect()] == ["b", "a"]
     assert [r.username for r in chess.live_leaderboard(stats, info, live, nulls_last=False).collect()] == ["a", "b"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_recent_activity_matches_python(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    players, records = defaultdict(set), Counter()
+    for _, _, e in _elements(folder, "stats"):
+        for user, p in e.items():
+            for m in ("blitz", "bullet", "rapid"):
+                for rec in _records(_get(p, f"chess_{m}")):
+                    d = _joined(_get(rec, "last", "date"))
+                    if d is not None:
+                        players[(m, d.year, d.month)].add(user)
+                        records[(m, d.year, d.month)] += 1
+    want = {k: (len(v), records[k]) for k, v in players.items()}
+    got = {(r.mode, r.year, r.month): (r.players, r.records) for r in chess.chess_recent_activity_job(spark, folder).collect()}
+    assert got == want
