@@ -42,6 +42,27 @@ def pending_transaction_rows(stage: DataFrame, consumed_until: dt.datetime = CON
     return stage.where(F.col("loaded_at") > F.lit(consumed_until))
 
 
+def load_status(inventory: DataFrame, audit: DataFrame) -> DataFrame:
+    """Every landed file with its ingest counts and a load state.
+
+    States: 'not loaded' (no audit yet), 'no data lines', 'loaded' (nothing rejected),
+    'partly rejected', 'rejected' (no line loaded).
+    """
+    a = audit.select("file_name", "lines_read", "rows_loaded", "rows_rejected")
+    j = inventory.join(a, "file_name", "left")
+    state = (
+        F.when(F.col("lines_read").isNull(), "not loaded")
+        .when(F.col("lines_read") == 0, "no data lines")
+        .when(F.col("rows_rejected") == 0, "loaded")
+        .when(F.col("rows_loaded") > 0, "partly rejected")
+        .otherwise("rejected")
+    )
+    return j.select(
+        "file_name", "feed", "modified_at", "line_count", "size_bytes", "lines_read", "rows_loaded", "rows_rejected",
+        state.alias("load_state"),
+    )
+
+
 def landed_lines_stream(spark: SparkSession, tables: str) -> DataFrame:
     return stream_table(spark, tables, BANK_LANDING_LINES, "bank_landing_lines.parquet")
 
@@ -110,6 +131,14 @@ def bank_feed_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
     return bank_feeds.audit(spark, root)
 
 
+def landed_file_load_status_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Catch-up ingest, then every landed file with its counts and load state."""
+    root = new_run_dir(spark, "landed_file_load_status")
+    ingest_landed_files(spark, landed_lines_stream(spark, tables), root)
+    inventory = landed_csv.landed_file_inventory(read_table(spark, tables, "bank_landing_lines"))
+    return load_status(inventory, bank_feeds.audit(spark, root))
+
+
 def bank_stage_to_load_job(spark: SparkSession, tables: str) -> DataFrame:
     """Promote the transactions stage table to a load table; returns the load table."""
     root = new_run_dir(spark, "bank_stage_to_load")

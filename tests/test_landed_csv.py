@@ -122,3 +122,20 @@ def test_transactions_csv_load_counts(spark, sf001):
     audit = bank_ingest.bank_feed_ingest_job(spark, sf001).where("feed = 'transactions'")
     assert rows.count() == sum(r.rows_loaded for r in audit.collect())
     assert rows.columns[-1] == "source_file" and len(rows.columns) == 13
+
+
+def test_load_status_covers_every_file(spark, sf001):
+    status = bank_ingest.landed_file_load_status_job(spark, sf001).collect()
+    files = duckdb.sql(f"SELECT DISTINCT file_name FROM read_parquet('{sf001}/bank_landing_lines.parquet')").fetchall()
+    assert {r.file_name for r in status} == {f[0] for f in files}
+    for r in status:
+        assert r.lines_read == r.rows_loaded + r.rows_rejected
+        assert r.load_state == ("loaded" if r.rows_rejected == 0 else "partly rejected" if r.rows_loaded else "rejected")
+
+
+def test_load_status_of_files_not_yet_loaded(spark):
+    inventory = spark.createDataFrame([("a", "x", None, 3, 10), ("b", "x", None, 1, 5)],
+                                      "file_name string, feed string, modified_at timestamp_ntz, line_count bigint, size_bytes bigint")
+    audit = spark.createDataFrame([("b", 0, 0, 0)], "file_name string, lines_read bigint, rows_loaded bigint, rows_rejected bigint")
+    got = {r.file_name: r.load_state for r in bank_ingest.load_status(inventory, audit).collect()}
+    assert got == {"a": "not loaded", "b": "no data lines"}
