@@ -4,15 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landline.llm.byte_dedup import remove_repeated_strings
 from landline.llm.decontamination import find_contamination
 from landline.llm.exact_dedup import exact_duplicates
 from landline.llm.language_id import identify_languages
+from landline.llm.licenses import scan_licenses
 from landline.llm.packing import pack_documents
+from landline.llm.page_text import extract_pages
 from landline.llm.simhash import simhash_components
+from landline.llm.substring_dedup import remove_repeated_passages
 from landline.llm.token_counts import count_tokens
 from landline.tables import read_table
 
 
+def substring_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 20-word passages that occur earlier in the corpus."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).drop("kept_text")
+
+
 def best_fit_packing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document tokenized and placed into training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, folder, "documents"))
@@ -28,6 +37,21 @@ def benchmark_decontamination_job(spark: SparkSession, folder: str) -> DataFrame
     return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def html_extraction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(read_table(spark, folder, "pages"))
+
+
+def license_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document states."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def suffix_array_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur more than once in the corpus."""
+    return remove_repeated_strings(read_table(spark, folder, "documents")).drop("kept_text")
+
+
 def simhash_near_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash_components(read_table(spark, folder, "documents"))
