@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landline.session import materialize
+
 LEAF_RUNS = 64
 FAN_IN = 8
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -17,7 +19,7 @@ def exact_duplicates(docs: DataFrame, leaf_runs: int = LEAF_RUNS, fan_in: int =
     (the copy to keep and the number of copies), then rounds of merges join ``fan_in`` neighbouring
     runs until one run is left; every level keeps only the best copy of each digest. The verdict goes
     back down through the leaf runs, so that a text with very many copies is spread over all runs and
-    never meets in one task.
+    never meets in one task. Texts are read once: digests go to the shared checkpoint folder.
 
     Of equal texts the one with the most code points stays, then the smallest ``doc_id``. Entries
     merge only if SHA-256 digest and normalised length both agree.
@@ -29,13 +31,13 @@ def exact_duplicates(docs: DataFrame, leaf_runs: int = LEAF_RUNS, fan_in: int =
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     plain = F.translate(text, WHITE_SPACE, "")
-    rows = docs.select(
+    rows = materialize(docs.select(
         F.col("doc_id"),
         F.pmod(F.xxhash64("doc_id"), F.lit(leaf_runs)).cast("int").alias("run"),
         F.unhex(F.sha2(plain, 256)).alias("digest"),
         F.octet_length(plain).alias("length"),
         F.char_length(text).alias("chars"),
-    )
+    ))
     leaves = rows.groupBy("run", "digest", "length").agg(
         F.min(F.struct((-F.col("chars")).alias("order"), F.col("doc_id"))).alias("best"),
         F.count(F.lit(1)).alias("copies"),
