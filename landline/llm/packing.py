@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,8 @@ from landline.session import materialize
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 PIECES_PER_TASK = 1_000_000
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 1_000_000
+DOCUMENTS_AT_ONCE = 200
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PLACED = PIECES + ", sequence_id bigint, offset bigint"
@@ -27,26 +30,38 @@ PLACED = PIECES + ", sequence_id bigint, offset bigint"
 class ChunkEncoder:
     """Encodes texts chunk by chunk between ASCII white space, remembering each chunk's ids.
 
-    Exact only for tokenizers that drop white space and never merge across it.
+    Exact only for tokenizers that ignore case, drop white space and never merge across it.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_str(definition)
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        """The token ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        chunks = text.split()
+    def chunks(self, text: bytes) -> list[bytes]:
+        """The text's chunks; in lower case, unless that could turn a chunk into an added token."""
+        lower = text.lower()
+        return (text if any(a in lower for a in self.added) else lower).split()
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The token ids of every text as little-endian unsigned 32-bit numbers."""
+        texts = [self.chunks(t.encode()) for t in texts]
         known = self.known
-        if new := [c for c in dict.fromkeys(chunks) if c not in known]:
-            if len(known) + len(new) > CACHED_CHUNKS:
-                known.clear()
-                new = list(dict.fromkeys(chunks))
+        if len(known) > CACHED_CHUNKS:
+            known.clear()
+        if new := [c for c in set().union(*texts) if c not in known]:
             found = self.tokenizer.encode_batch_fast([c.decode() for c in new], add_special_tokens=False)
             known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(new, found, strict=True))
-        return b"".join(map(known.__getitem__, chunks))
+        return (b"".join(map(known.__getitem__, t)) for t in texts)
+
+
+@lru_cache(maxsize=1)
+def chunk_encoder(definition: str) -> ChunkEncoder:
+    """The encoder of this Python process; later tasks find the chunks of earlier ones."""
+    return ChunkEncoder(definition)
 
 
 def document_pieces(docs: DataFrame, definition: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -59,12 +74,17 @@ def document_pieces(docs: DataFrame, definition: str, sequence_tokens: int = SEQ
     width = 4 * sequence_tokens
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(shared.value)
+        encoder = chunk_encoder(shared.value)
         closing = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
             rows, pieces, sizes, sums = [], [], [], []
-            for row, text in enumerate(batch.column("text")):
-                ids = encoder.encode((text.as_py() or "").encode()) + closing
+            texts = batch.column("text")
+            encoded = (
+                ids for at in range(0, len(texts), DOCUMENTS_AT_ONCE)
+                for ids in encoder.encode([t or "" for t in texts.slice(at, DOCUMENTS_AT_ONCE).to_pylist()])
+            )
+            for row, ids in enumerate(encoded):
+                ids += closing
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
                     rows.append(row)

@@ -8,10 +8,13 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landline.llm.text_arrays import SPACE_BYTES, RollingHash, as_signed, byte_class, byte_hash, mix, text_slices, winnow, word_spans
+from landline.llm.text_arrays import (
+    SPACE_BYTES, RollingHash, as_signed, byte_class, byte_hash, first_of_each, mix, text_slices, winnow, word_spans,
+)
 
 PASSAGE_WORDS = 20
 ANCHORS_AMONG = 16
@@ -36,25 +39,34 @@ class Passages:
         self.picked, self.smallest = winnow(seeds, places + length <= self.end, ANCHORS_AMONG)
         self.seeds = seeds | np.uint64(1)
 
-    def contexts(self, anchors: np.ndarray) -> np.ndarray:
-        """Hashes of all words that any passage around an anchor can reach."""
-        left = np.maximum(self.begin[anchors], anchors - ANCHORS_AMONG + 1)
-        right = np.minimum(self.end[anchors], anchors + self.length)
-        return self.words.spans(left, right) + mix((anchors - left).astype(np.uint64))
+    def reach(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The range of words that passages around each anchor can cover."""
+        return np.maximum(self.begin[anchors], anchors - ANCHORS_AMONG + 1), np.minimum(self.end[anchors], anchors + self.length)
+
+    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All anchors, a hash of each one's reach, and whether it is the first such in its document."""
+        at = np.flatnonzero(self.picked)
+        left, right = self.reach(at)
+        context = self.words.spans(left, right) + mix((at - left).astype(np.uint64))
+        return at, context, first_of_each(context, self.seeds[at], self.document[at])[0]
 
 
 def anchors(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
-    """Winnowed anchors: ``doc_id, position, seed, context``; every passage of ``length`` words holds one."""
+    """Winnowed anchors: ``doc_id, position, seed, context``; every passage of ``length`` words holds one.
+
+    Of anchors that repeat with their whole reach in one document, only the first is listed.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, documents in text_slices(batch.column("text")):
                 texts = Passages(data, documents, length)
-                at = np.flatnonzero(texts.picked)
+                at, context, first_here = texts.anchors()
+                at, context = at[first_here], context[first_here]
                 rows = texts.document[at]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(rows + first)), pa.array((at - texts.firsts[rows]).astype(np.int32)),
-                     pa.array(as_signed(texts.seeds[at])), pa.array(as_signed(texts.contexts(at)))],
+                     pa.array(as_signed(texts.seeds[at])), pa.array(as_signed(context))],
                     ["doc_id", "position", "seed", "context"],
                 )
 
@@ -90,11 +102,12 @@ def passages_around(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
 
 
 def repeated_passages(texts: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
-    """Word ranges covered by passages that also start earlier: ``doc_id, start, stop``.
+    """Word ranges covered by passages that start earlier in another place: ``doc_id, start, stop``.
 
     Anchors with equal seeds are sorted together, extended to the full reach of a passage. Where the
     whole reach repeats an earlier one, all of it is covered. Only the first anchor of each distinct
     reach is left, and only if its seed has several; those are extended word by word.
+    Repeats of a whole reach within one document are left to :func:`remove_repeated_passages`.
     """
     same = Window.partitionBy("seed", "context").orderBy("doc_id", "position")
     seed = Window.partitionBy("seed")
@@ -131,26 +144,28 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> Da
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, removed, digests, kept = [], [], [], []
-            for text, starts, stops in zip(*map(batch.column, ("text", "starts", "stops")), strict=True):
-                words = (text.as_py() or "").encode().split()
-                counts.append(len(words))
-                gone = 0
-                if starts.is_valid:
-                    edges = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(edges, starts.values.to_numpy(), 1)
-                    np.add.at(edges, np.minimum(stops.values.to_numpy(), len(words)), -1)
-                    stays = np.cumsum(edges[:-1]) == 0
-                    gone = len(words) - int(stays.sum())
-                    words = compress(words, stays.tolist())
-                removed.append(gone)
-                kept.append(b" ".join(words))
-                digests.append(hashlib.sha256(kept[-1]).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(digests, pa.string()),
-                 pa.array(kept, pa.binary()).cast(pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"],
-            )
+            for first, data, documents in text_slices(batch.column("text")):
+                here = Passages(data, documents, length)
+                at, _, first_here = here.anchors()
+                edges = np.zeros(len(here.document) + 1, np.int64)
+                for ends, change in zip(here.reach(at[~first_here]), (1, -1), strict=True):
+                    np.add.at(edges, ends, change)
+                for name, change in (("starts", 1), ("stops", -1)):
+                    listed = batch.column(name).slice(first, len(documents) - 1)
+                    rows = np.repeat(np.arange(len(listed)), pc.fill_null(pc.list_value_length(listed), 0).to_numpy())
+                    np.add.at(edges, np.minimum(listed.flatten().to_numpy() + here.firsts[rows], here.firsts[rows + 1]), change)
+                stays = np.cumsum(edges[:-1]) == 0
+                sizes, kept, removed = np.diff(here.firsts), [], []
+                for row, begin in enumerate(here.firsts[:-1]):
+                    words = data[documents[row] : documents[row + 1]].tobytes().split()
+                    own = stays[begin : begin + len(words)]
+                    removed.append(len(words) - int(np.count_nonzero(own)))
+                    kept.append(b" ".join(compress(words, own.tolist()) if removed[-1] else words))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, len(sizes)), pa.array(sizes.astype(np.int64)), pa.array(removed, pa.int64()),
+                     pa.array([hashlib.sha256(k).hexdigest() for k in kept]), pa.array(kept, pa.binary()).cast(pa.string())],
+                    ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"],
+                )
 
     return texts.join(ranges, "doc_id", "left").select("doc_id", "text", "starts", "stops").mapInArrow(cut, KEPT).withColumn(
         "doc_id", F.nullif("doc_id", F.lit(NO_ID)))

@@ -124,3 +124,15 @@ def winnow(hashes: np.ndarray, valid: np.ndarray, width: int) -> tuple[np.ndarra
 def as_signed(values: np.ndarray) -> np.ndarray:
     """64-bit hashes as Spark's bigint."""
     return np.ascontiguousarray(values).view(np.int64)
+
+
+def first_of_each(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each row is the first with its combination of ``keys``, and how often that occurs."""
+    order = np.lexsort((np.arange(len(keys[0])), *keys))
+    new = np.ones(len(order), bool)
+    if len(order):
+        new[1:] = np.logical_or.reduce([k[order][1:] != k[order][:-1] for k in keys])
+    sizes = np.diff(np.append(np.flatnonzero(new), len(order)))
+    first, copies = np.empty(len(order), bool), np.empty(len(order), np.int64)
+    first[order], copies[order] = new, np.repeat(sizes, sizes)
+    return first, copies

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from landline.llm.tokenizer_files import tokenizer_file
 #: The public split pattern of byte-level vocabularies.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TOKEN_LIMIT = 512
-CACHED_TOKENS = 500_000
+CACHED_TOKENS = 1_000_000
 DOCUMENTS_AT_ONCE = 200
 NO_MERGE = np.iinfo(np.int64).max
 COUNTS = "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean"
@@ -93,6 +94,38 @@ def count_symbols(pre_tokens: list[bytes], table: MergeTable) -> np.ndarray:
     return result
 
 
+class TokenCounter:
+    """Counts the tokens of texts, remembering the count of each pre-token."""
+
+    def __init__(self, definition: str):
+        import regex
+
+        self.table = MergeTable.from_json(definition)
+        self.split = regex.compile(PRE_TOKEN).findall
+        added = sorted(self.table.added, key=len, reverse=True)
+        self.added = regex.compile("|".join(map(regex.escape, added)) or r"(?!)")
+        self.known: dict[str, int] = {}
+
+    def count(self, texts: list[str]) -> list[int]:
+        tokens, specials = [], []
+        for text in texts:
+            parts = self.added.split(text)
+            specials.append(len(parts) - 1)
+            tokens.append([t for part in parts for t in self.split(part)])
+        known = self.known
+        if len(known) > CACHED_TOKENS:
+            known.clear()
+        if new := [t for t in set().union(*tokens) if t not in known]:
+            known.update(zip(new, count_symbols([t.encode() for t in new], self.table).tolist(), strict=True))
+        return [sum(map(known.__getitem__, t)) + s for t, s in zip(tokens, specials, strict=True)]
+
+
+@lru_cache(maxsize=1)
+def token_counter(definition: str) -> TokenCounter:
+    """The counter of this Python process; later tasks find the pre-tokens of earlier ones."""
+    return TokenCounter(definition)
+
+
 def count_tokens(docs: DataFrame, definition: str | None = None, limit: int = TOKEN_LIMIT) -> DataFrame:
     """Count the tokens of every whole text with a byte-level BPE vocabulary.
 
@@ -100,29 +133,15 @@ def count_tokens(docs: DataFrame, definition: str | None = None, limit: int = TO
     over_limit`` (more than ``limit`` tokens), one row per input row. NULL texts count as empty; added
     strings of the vocabulary that occur in a text are one token each, as in the tokenizer's default.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(MergeTable.from_json(definition or tokenizer_file("byte_bpe_50k.json")))
+    shared = docs.sparkSession.sparkContext.broadcast(definition or tokenizer_file("byte_bpe_50k.json"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import regex
-
-        table = shared.value
-        split = regex.compile(PRE_TOKEN).findall
-        added = regex.compile("|".join(map(regex.escape, sorted(table.added, key=len, reverse=True))) or r"(?!)")
-        known: dict[str, int] = {}
+        counter = token_counter(shared.value)
         for batch in batches:
             sizes, totals = [], []
             for first in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                 texts = [t or "" for t in batch.column("text").slice(first, DOCUMENTS_AT_ONCE).to_pylist()]
-                tokens, specials = [], []
-                for text in texts:
-                    parts = added.split(text)
-                    specials.append(len(parts) - 1)
-                    tokens.append(split(text) if len(parts) == 1 else [t for part in parts for t in split(part)])
-                if len(known) > CACHED_TOKENS:
-                    known.clear()
-                if new := [t for t in set().union(*tokens) if t not in known]:
-                    known.update(zip(new, count_symbols([t.encode() for t in new], table).tolist(), strict=True))
-                totals += [sum(map(known.__getitem__, t)) + s for t, s in zip(tokens, specials, strict=True)]
+                totals += counter.count(texts)
                 sizes += [len(t.encode()) for t in texts]
             n_tokens = np.array(totals, np.int64)
             yield pa.RecordBatch.from_arrays(
