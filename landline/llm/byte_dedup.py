@@ -7,17 +7,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landline.llm.substring_dedup import NO_ID
-from landline.llm.text_arrays import as_signed, byte_hash, mix, text_slices, winnow
+from landline.llm.text_arrays import as_signed, byte_hash, first_of_each, mix, text_slices, winnow
 
 STRING_BYTES = 400
 #: A round decides about groups of this many neighbouring string starts at once.
 ROUNDS = (256, 32, 4, 1)
 SLICE_BYTES = 1 << 20
-RANKED = "doc_id bigint, position int, low int, core bigint, whole bigint, settled boolean"
+RANKED = "doc_id bigint, position int, low int, core bigint, whole bigint, copies bigint, settled boolean"
 KEPT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text binary"
 
 
@@ -36,25 +37,34 @@ def _names(hashes, at, low, size, begin, end, length):
     return inside, core, whole
 
 
+def _positions(data: np.ndarray, documents: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Positions chosen so that every string of ``length`` bytes holds one, with their first names.
+
+    Returns position, document, core, whole, and whether it is the first with these names in its
+    document, and how many there are.
+    """
+    spread, hashes, places = ROUNDS[0], byte_hash(data), np.arange(len(data))
+    end = np.repeat(documents[1:], np.diff(documents))
+    shared = np.minimum(places + length - spread + 1, len(data))
+    at = np.flatnonzero(winnow(hashes.spans(places, shared), places + length <= end, spread)[0])
+    rows = np.searchsorted(documents, at, "right") - 1
+    _, core, whole = _names(hashes, at, np.zeros(len(at), np.int64), spread, documents[rows], documents[rows + 1], length)
+    return at, rows, core, whole, *first_of_each(whole, core, rows)
+
+
 def first_ranks(texts: DataFrame, length: int = STRING_BYTES) -> DataFrame:
-    """Positions chosen so that every string of ``length`` bytes holds one, with their first names."""
+    """The chosen positions of all texts; those that repeat in one document are listed once, with their number."""
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spread = ROUNDS[0]
-        shared = length - spread + 1
         for batch in batches:
             for first, data, documents in text_slices(batch.column("text"), SLICE_BYTES):
-                hashes, places = byte_hash(data), np.arange(len(data))
-                end = np.repeat(documents[1:], np.diff(documents))
-                picked, _ = winnow(hashes.spans(places, np.minimum(places + shared, len(data))), places + length <= end, spread)
-                at = np.flatnonzero(picked)
-                rows = np.searchsorted(documents, at, "right") - 1
-                low = np.zeros(len(at), np.int64)
-                _, core, whole = _names(hashes, at, low, spread, documents[rows], documents[rows + 1], length)
+                at, rows, core, whole, first_here, copies = _positions(data, documents, length)
+                at, rows, core, whole, copies = (x[first_here] for x in (at, rows, core, whole, copies))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(rows + first)), pa.array((at - documents[rows]).astype(np.int32)),
-                     pa.array(low.astype(np.int32)), pa.array(as_signed(core)), pa.array(as_signed(whole)), pa.array(low > 0)],
-                    ["doc_id", "position", "low", "core", "whole", "settled"],
+                     pa.array(np.zeros(len(at), np.int32)), pa.array(as_signed(core)), pa.array(as_signed(whole)), pa.array(copies),
+                     pa.array(np.zeros(len(at), bool))],
+                    ["doc_id", "position", "low", "core", "whole", "copies", "settled"],
                 )
 
     return texts.mapInArrow(rank, RANKED)
@@ -79,8 +89,9 @@ def next_ranks(texts: DataFrame, undecided: DataFrame, size: int, parts: int, le
                 )
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(rows[inside] + first)), pa.array(position[inside]),
-                     pa.array(low[inside].astype(np.int32)), pa.array(as_signed(core)), pa.array(as_signed(whole)), pa.array(settled[inside])],
-                    ["doc_id", "position", "low", "core", "whole", "settled"],
+                     pa.array(low[inside].astype(np.int32)), pa.array(as_signed(core)), pa.array(as_signed(whole)),
+                     pa.array(np.ones(len(core), np.int64)), pa.array(settled[inside])],
+                    ["doc_id", "position", "low", "core", "whole", "copies", "settled"],
                 )
 
     listed = undecided.groupBy("doc_id").agg(F.collect_list(F.struct("position", "low", "settled")).alias("groups"))
@@ -95,6 +106,7 @@ def repeated_strings(texts: DataFrame, length: int = STRING_BYTES) -> DataFrame:
     the bytes they cover: if that repeats, so does every one of them. Groups in between are split and
     ranked again by longer cores (145, 369, 397, then 400 bytes), until they are unique or the core has the
     full length. One group of each repeated ``whole`` goes on as a witness for others.
+    Further repeats within one document are left to :func:`remove_repeated_strings`.
     """
     found = None
     ranked = first_ranks(texts, length)
@@ -102,7 +114,7 @@ def repeated_strings(texts: DataFrame, length: int = STRING_BYTES) -> DataFrame:
         core = Window.partitionBy("core", "low")
         whole = Window.partitionBy("core", "low", "whole")
         judged = ranked.repartition("core").withColumns({
-            "copies": F.count(F.lit(1)).over(whole),
+            "copies": F.sum("copies").over(whole),
             "nth": F.row_number().over(whole.orderBy("doc_id", "position")),
             "mixed": F.min("whole").over(core) != F.max("whole").over(core),
         })
@@ -135,27 +147,28 @@ def remove_repeated_strings(docs: DataFrame, length: int = STRING_BYTES) -> Data
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, removed, spans, digests, kept = [], [], [], [], []
-            for text, starts, stops in zip(*map(batch.column, ("text", "starts", "stops")), strict=True):
-                data = (text.as_py() or "").encode()
-                sizes.append(len(data))
-                runs = 0
-                if starts.is_valid:
-                    edges = np.zeros(len(data) + 1, np.int64)
-                    np.add.at(edges, starts.values.to_numpy(), 1)
-                    np.add.at(edges, np.minimum(stops.values.to_numpy(), len(data)), -1)
-                    stays = np.cumsum(edges[:-1]) == 0
-                    runs = int(np.count_nonzero(~stays & np.concatenate([[True], stays[:-1]])))
-                    data = np.frombuffer(data, np.uint8)[stays].tobytes()
-                spans.append(runs)
-                removed.append(sizes[-1] - len(data))
-                digests.append(hashlib.sha256(data).hexdigest())
-                kept.append(data)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)),
-                 pa.array(digests, pa.string()), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"],
-            )
+            for first, data, documents in text_slices(batch.column("text"), SLICE_BYTES):
+                at, rows, _, _, _, copies = _positions(data, documents, length)
+                at, rows = at[copies > 1], rows[copies > 1]
+                edges = np.zeros(len(data) + 1, np.int64)
+                np.add.at(edges, np.maximum(at - ROUNDS[0] + 1, documents[rows]), 1)
+                np.add.at(edges, np.minimum(at + length, documents[rows + 1]), -1)
+                for name, change in (("starts", 1), ("stops", -1)):
+                    listed = batch.column(name).slice(first, len(documents) - 1)
+                    rows = np.repeat(np.arange(len(listed)), pc.fill_null(pc.list_value_length(listed), 0).to_numpy())
+                    np.add.at(edges, np.minimum(listed.flatten().to_numpy() + documents[rows], documents[rows + 1]), change)
+                stays = np.cumsum(edges[:-1]) == 0
+                spans, kept = [], []
+                for begin, end in zip(documents[:-1], documents[1:], strict=True):
+                    own = stays[begin:end]
+                    spans.append(int(np.count_nonzero(~own & np.concatenate([[True], own[:-1]]))) if len(own) else 0)
+                    kept.append((data[begin:end][own] if spans[-1] else data[begin:end]).tobytes())
+                sizes = np.diff(documents)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, len(sizes)), pa.array(sizes), pa.array(sizes - np.array([len(k) for k in kept])),
+                     pa.array(spans, pa.int64()), pa.array([hashlib.sha256(k).hexdigest() for k in kept]), pa.array(kept, pa.binary())],
+                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"],
+                )
 
     return texts.join(ranges, "doc_id", "left").select("doc_id", "text", "starts", "stops").mapInArrow(cut, KEPT).withColumn(
         "doc_id", F.nullif("doc_id", F.lit(NO_ID)))
