@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,9 +21,12 @@ from landline.session import materialize
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 PIECES_PER_TASK = 1_000_000
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 500_000
 DOCUMENTS_AT_ONCE = 200
 
+#: An ASCII letter before punctuation other than an apostrophe: the tokenizer always splits there.
+WORD_END = re.compile(rb"([a-z])(?=[!-&(-/:-@\[-`{-~])")
+
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PLACED = PIECES + ", sequence_id bigint, offset bigint"
 
@@ -42,9 +46,9 @@ class ChunkEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def chunks(self, text: bytes) -> list[bytes]:
-        """The text's chunks; in lower case, unless that could turn a chunk into an added token."""
+        """The text's chunks; in lower case and without closing punctuation, unless an added token is near."""
         lower = text.lower()
-        return (text if any(a in lower for a in self.added) else lower).split()
+        return text.split() if any(a in lower for a in self.added) else WORD_END.sub(rb"\1 ", lower).split()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The token ids of every text as little-endian unsigned 32-bit numbers."""

@@ -1,6 +1,6 @@
 """Texts as numpy arrays: word spans and rolling hashes over whole Arrow columns.
 
-A column is cut into slices of a few megabytes. A slice is one byte array plus the offsets of its
+A column is cut into slices of about a megabyte. A slice is one byte array plus the offsets of its
 documents, so every step below is a handful of numpy passes instead of a Python loop over words.
 """
 
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SPACE_BYTES = bytes([0x20, *range(0x09, 0x0E)])
 
 _BASE = 0x9E3779B97F4A7C15 | 1
