@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A complete quoted field: opening quote, any text with doubled quotes, closing quote.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# Possessive, so that a long field needs no backtracking.
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 # Text forms accepted for each typed column.
 _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
 _BLANK = r"^\s*$"
@@ -45,7 +47,7 @@ def convert(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.LongType):
         return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
     if isinstance(dtype, T.DoubleType):
-        return text.try_cast("double")
+        return F.when(text.rlike(_NUMBER), text.try_cast("double"))
     if isinstance(dtype, T.BooleanType):
         low = F.lower(text)
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))

@@ -16,8 +16,17 @@ SECONDS_PER_DAY = 86400
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON text; NULL when the text is not exactly one JSON value."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON text; NULL when the text is not exactly one JSON value.
+
+    The parser ignores what follows a complete value, so the text must also parse as the only
+    element of an array and as the only value of an object. An object that repeats a key is no value.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    return F.when(_is_alone(text), F.try_variant_get(inside, "$.d", "variant"))
+
+
+def _is_alone(text: Column) -> Column:
+    return F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>")) == 1
 
 
 def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -29,9 +38,15 @@ def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(parse(F.col(text)).alias(out)))))
 
 
-def array_elements(doc: Column) -> Column:
-    """The elements of a JSON array as ``array<variant>``; NULL for anything that is not an array."""
-    return F.try_variant_get(doc, "$", "array<variant>")
+def with_elements(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``, the elements of the JSON array in ``text`` as ``array<variant>``.
+
+    NULL for anything that is not exactly one JSON array. Spark limits the size of one VARIANT, so a
+    large array is read element by element instead of as one value.
+    """
+    inside = F.from_json(F.concat(F.lit('{"d":'), F.col(text), F.lit("}")), "d array<variant>")["d"]
+    alone = F.size(F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), "array<string>")) == 1
+    return df.select("*", F.inline(F.array(F.struct(F.when(alone, inside).alias(out)))))
 
 
 def value_type(v: Column, path: str) -> Column:

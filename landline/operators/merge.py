@@ -1,10 +1,8 @@
-"""Upsert (MERGE) of a batch of keyed records into a table, expressed as DataFrame operations.
+"""Upsert (MERGE) of keyed records into a table: the latest version of every key.
 
-Parquet tables have no ``MERGE INTO``, so the merged table is computed as a new DataFrame and the
-caller writes it as a new version: source records are first reduced to the latest per key (a
-mergeable aggregate), then full-outer-joined to the target on the key. For a matched key every
-non-key column comes from the source, NULLs included, so an update to NULL takes effect. Records
-with a NULL key never match and are inserted as they are. Nothing is deleted.
+Parquet tables have no ``MERGE INTO``, so the merged table is a new DataFrame. Target rows and source
+records compete under one order, so an older record never replaces a newer row, whatever order the
+batches arrive in. All columns come from the winner, NULLs included. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -18,22 +16,14 @@ from landline.operators.latest import pick_per_key
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Target rows updated or inserted from ``source``; the latest source record per key wins.
+    """The largest row per key by ``order`` among ``target`` and ``source``, with the target's columns.
 
-    ``order`` ranks source records of one key (largest wins); the output has the target's columns.
+    Order columns that the target lacks count as NULL there, so a source record wins such a tie.
+    Rows with a NULL key never match and are kept as they are.
     """
-    cols = target.columns
-    non_key = [c for c in cols if c not in keys]
+    rows = target.unionByName(source, allowMissingColumns=True)
     has_key = F.lit(True)
     for k in keys:
         has_key = has_key & F.col(k).isNotNull()
-    keyed = source.where(has_key)
-    latest = pick_per_key(keyed, keys, order, largest=True).select(*cols)
-    unkeyed = source.where(~has_key).select(*cols)
-    s = latest.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in non_key], F.lit(True).alias("_from_source"))
-    j = target.join(s, list(keys), "full_outer")
-    merged = j.select(
-        *keys,
-        *[F.when(F.col("_from_source"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in non_key],
-    ).select(*cols)
-    return merged.unionByName(unkeyed)
+    latest = pick_per_key(rows.where(has_key), keys, order, largest=True)
+    return latest.unionByName(rows.where(~has_key)).select(*target.columns)

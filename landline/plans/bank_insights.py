@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from landline.functions import risk
 from landline.functions.text import normalized_name
-from landline.operators.joins import broadcast_if_small
 from landline.operators.latest import pick_per_key
 from landline.operators.lists import sorted_value_list
 from landline.operators.topk import top_with_ties
@@ -95,7 +94,7 @@ def watchlist_merchant_exposure(watchlist: DataFrame, transactions: DataFrame) -
         .groupBy("entity_name")
         .agg(F.count(F.lit(1)).alias("listings"), F.max(rank).alias("_risk"))
     )
-    names = broadcast_if_small(watchlist_names(watchlist))
+    names = watchlist_names(watchlist)
     matched = transactions.join(names, transactions["merchant_name"] == names["entity_name"], "left_semi")
     exposure = matched.groupBy(F.col("merchant_name").alias("entity_name")).agg(
         F.count(F.lit(1)).alias("_txn"),
@@ -147,10 +146,10 @@ def watchlist_screening_normalized(transactions: DataFrame, watchlist: DataFrame
     Exact matches are screened by the fraud labels already; this reports the near misses.
     """
     names = watchlist_names(watchlist).withColumn("_norm", normalized_name("entity_name"))
-    exact = broadcast_if_small(names.select(F.col("entity_name").alias("merchant_name")))
+    exact = names.select(F.col("entity_name").alias("merchant_name"))
     candidates = transactions.where(F.col("merchant_name").isNotNull()).join(exact, "merchant_name", "left_anti")
     keyed = candidates.select("transaction_id", "merchant_name", "amount", normalized_name("merchant_name").alias("_norm"))
-    pairs = keyed.join(broadcast_if_small(names), "_norm", "inner")
+    pairs = keyed.join(names, "_norm", "inner")
     return pairs.select("transaction_id", "merchant_name", "entity_name", "amount")
 
 

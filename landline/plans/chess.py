@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landline.functions import json_fields as J
-from landline.operators.joins import broadcast_if_small
 from landline.operators.json_flatten import json_flatten
 from landline.operators.latest import pick_per_key
 from landline.session import materialize, new_run_dir
@@ -37,7 +36,7 @@ INFO_COLUMNS = (
 
 def parsed_documents(landing: DataFrame) -> DataFrame:
     """Landed files with ``_doc``, the parsed body (NULL when it is not JSON), parsed once."""
-    return J.with_parsed(landing.select("feed", "file_name", "modified_at", "body"), "body", "_doc")
+    return J.with_elements(landing.select("feed", "file_name", "modified_at", "body"), "body", "_doc")
 
 
 def file_audit(landing: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def file_audit(landing: DataFrame) -> DataFrame:
 
 def audit_of(docs: DataFrame) -> DataFrame:
     """File audit of documents already carrying ``_doc``."""
-    elements = J.array_elements(F.col("_doc"))
+    elements = F.col("_doc")
     return docs.select(
         "file_name", "feed",
         F.coalesce(F.size(elements), F.lit(0)).cast("bigint").alias("elements"),
@@ -62,15 +61,14 @@ def rejected_files(landing: DataFrame) -> DataFrame:
 
 def rejected_of(docs: DataFrame) -> DataFrame:
     """Rejected files among documents already carrying ``_doc``."""
-    return docs.where(J.array_elements(F.col("_doc")).isNull()).select("feed", "file_name", "modified_at", "body")
+    return docs.where(F.col("_doc").isNull()).select("feed", "file_name", "modified_at", "body")
 
 
 def raw_elements(landing: DataFrame) -> DataFrame:
     """One row per array element of every valid file: feed, file_name, modified_at, position, element."""
-    docs = J.with_parsed(landing.select("feed", "file_name", "modified_at", "body"), "body", "doc").drop("body")
-    arrays = docs.where(J.array_elements(F.col("doc")).isNotNull())
-    flat = json_flatten(arrays, "doc", "e")
-    return flat.select("feed", "file_name", "modified_at", F.col("e_pos").alias("position"), F.col("e_value").alias("element"))
+    docs = J.with_elements(landing.select("feed", "file_name", "modified_at", "body"), "body", "doc").drop("body")
+    arrays = docs.where(F.col("doc").isNotNull())
+    return arrays.select("feed", "file_name", "modified_at", F.posexplode("doc").alias("position", "element"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -246,7 +244,7 @@ def best_blitz_by_country(stats: DataFrame, info: DataFrame) -> DataFrame:
     """Per profile country, the best blitz player(s) with a profile."""
     pairs = _profile_stats_pairs(stats, info).where(F.col("country").isNotNull())
     tops = pairs.groupBy("country").agg(F.max("last_blitz").alias("_top")).where(F.col("_top").isNotNull())
-    j = pairs.join(broadcast_if_small(tops), "country", "inner").where(F.col("last_blitz") == F.col("_top"))
+    j = pairs.join(tops, "country", "inner").where(F.col("last_blitz") == F.col("_top"))
     return j.select("country", F.coalesce("name", "username").alias("name"), F.col("last_blitz").alias("best_blitz"), "fide")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landline.operators.indexing import dense_index
-from landline.operators.joins import broadcast_if_small
 from landline.session import new_run_dir
 from landline.sources import staged_files
 from landline.sources import landed_csv
@@ -136,7 +135,7 @@ def _with_owner(rows: DataFrame, customers: DataFrame, seed: int) -> DataFrame:
     if count == 0:
         raise ValueError("no customers to own the generated rows")
     drawn = rows.withColumn("_cust", _below(seed, "customer_id", F.col("id"), count))
-    return drawn.join(broadcast_if_small(numbered), "_cust", "inner").drop("_cust")
+    return drawn.join(numbered, "_cust", "inner").drop("_cust")
 
 
 def generate_accounts(spark: SparkSession, customers: DataFrame, n: int = 100_000, seed: int = SEED,
@@ -242,7 +241,7 @@ def generate_watchlist(spark: SparkSession, transactions: DataFrame, n: int = 10
         _date_between(seed, "listed_date", i, FIRST_OPEN_DATE, as_of).alias("listed_date"),
         _pick(SOURCES, seed, "source", i).alias("source"),
     )
-    j = rows.join(broadcast_if_small(numbered), "_m", "inner")
+    j = rows.join(numbered, "_m", "inner")
     return j.select("entity_id", F.col("merchant_name").alias("entity_name"), "entity_type", "risk_category",
                     "listed_date", "source")
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landline.operators.joins import broadcast_if_small
 from landline.session import new_run_dir
 from landline.sources import staged_files
 from landline.tables import SHOPPER_PROFILES, read_table
@@ -54,7 +53,7 @@ def sample_join(sample: DataFrame, scan: DataFrame) -> DataFrame:
     """
     keys = sample.select(F.col("c_customer_sk").alias("_k"))
     numeric = scan.select(F.col("c_customer_sk").try_cast("bigint").alias("_k"))
-    matching = numeric.join(broadcast_if_small(keys), "_k", "left_semi")
+    matching = numeric.join(keys, "_k", "left_semi")
     return sample.join(matching, sample["c_customer_sk"] == matching["_k"], "left").select(*sample.columns)
 
 

@@ -31,11 +31,10 @@ LANDING_OPTIONS = {
 def unload_csv(df: DataFrame, folder: str, min_files: int = 2) -> None:
     """Write ``df`` as gzip CSV files into a new ``folder`` (fails if it exists; never overwrites).
 
-    A gzip file is read by one task, so the unload always writes several files; it keeps the
-    input's partitioning when that already gives at least ``min_files``.
+    A gzip file is read by one task, so rows are dealt over as many files as a shuffle has partitions.
     """
-    out = df if df.rdd.getNumPartitions() >= min_files else df.repartition(min_files)
-    out.write.mode("errorifexists").options(**UNLOAD_OPTIONS).csv(folder)
+    files = max(min_files, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    df.repartition(files).write.mode("errorifexists").options(**UNLOAD_OPTIONS).csv(folder)
 
 
 def read_unloaded(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -51,8 +50,16 @@ def staged_csv_scan(spark: SparkSession, folder: str, width: int, positions: Map
 
 
 def staged_view(spark: SparkSession, name: str, folder: str, width: int, positions: Mapping[int, str]) -> DataFrame:
-    """(Re)create temporary view ``name`` over the files; recreating lists files added since."""
-    staged_csv_scan(spark, folder, width, positions).createOrReplaceTempView(name)
+    """(Re)create temporary view ``name`` over the files; each query lists them anew.
+
+    The view is stored as SQL text, so files added after its creation are seen as well.
+    """
+    def quoted(value: object) -> str:
+        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    options = ", ".join(f"{quoted(k)} = {quoted(v)}" for k, v in SCAN_OPTIONS.items())
+    columns = ", ".join(f"_c{p - 1} AS `{column}`" for p, column in sorted(positions.items()))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {columns} FROM csv.`{folder}` WITH ({options})")
     return spark.table(name)
 
 

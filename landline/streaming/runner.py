@@ -20,12 +20,11 @@ CATCH_UP = {"availableNow": True}
 def stream_table(spark: SparkSession, folder: str, schema: StructType, file_name: str | None = None) -> DataFrame:
     """A Parquet table folder read as a stream of newly added files.
 
-    With ``file_name`` only files of that name in ``folder`` are read (a table stored as one file).
+    With ``file_name`` only that table of ``folder`` is read, whether it is one file or a folder of
+    files: Spark takes the path for a pattern, and a pattern may match either.
     """
-    reader = spark.readStream.schema(schema)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
-    return reader.parquet(folder)
+    path = f"{folder}/{file_name[:-1]}[{file_name[-1]}]" if file_name else folder
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def append_to_table(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str | None = None,

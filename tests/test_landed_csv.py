@@ -139,3 +139,17 @@ def test_load_status_of_files_not_yet_loaded(spark):
     audit = spark.createDataFrame([("b", 0, 0, 0)], "file_name string, lines_read bigint, rows_loaded bigint, rows_rejected bigint")
     got = {r.file_name: r.load_state for r in bank_ingest.load_status(inventory, audit).collect()}
     assert got == {"a": "not loaded", "b": "no data lines"}
+
+
+def test_long_quoted_fields_and_strict_numbers(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from landline.functions import csv_fields
+
+    # Made-up values for the test.
+    line = spark.createDataFrame([('1,"' + 'x""y,' * 25_000 + '",2',)], "line string")
+    assert line.select(csv_fields.field_count(F.col("line"))).first()[0] == 3
+    texts = ["10", "-1.5", ".5", "2e3", "10d", "NaN", "Infinity", " 12 ", "1.2.3", None]
+    values = spark.createDataFrame([(t,) for t in texts], "t string").select(csv_fields.convert(F.col("t"), T.DoubleType()))
+    assert [r[0] for r in values.collect()] == [10.0, -1.5, 0.5, 2000.0, None, None, None, None, None, None]

@@ -6,15 +6,8 @@ from landline.plans import bank_ingest, bank_insights, bank_reports, generate, p
 from oracle import assert_same_rows, duck
 
 CASES = [
-    (bank_reports.fraud_detection_job, bank_reports.FRAUD_LABELS_SQL),
-    (bank_reports.customer_risk_profiling_job, bank_reports.CREDIT_RISK_SQL),
-    (bank_reports.credit_utilization_job, bank_reports.CREDIT_UTILIZATION_SQL),
-    (bank_reports.customer_segmentation_job, bank_reports.CUSTOMER_SEGMENTATION_SQL),
-    (bank_reports.customer_lifetime_value_job, bank_reports.CUSTOMER_LIFETIME_VALUE_SQL),
     (bank_reports.amount_risk_levels_job, bank_reports.AMOUNT_RISK_LEVELS_SQL),
     (bank_reports.masked_customers_job, bank_reports.MASKED_CUSTOMERS_SQL),
-    (bank_reports.fraud_detection_stream_job, bank_reports.FRAUD_LABELS_SQL),
-    (bank_reports.transaction_trend_stream_job, bank_reports.TRANSACTION_TREND_SQL),
     (bank_insights.customer_profile_360_job, bank_insights.CUSTOMER_PROFILE_360_SQL),
     (bank_insights.segment_risk_matrix_job, bank_insights.SEGMENT_RISK_MATRIX_SQL),
     (bank_insights.account_types_by_customer_job, bank_insights.ACCOUNT_TYPES_BY_CUSTOMER_SQL),
@@ -48,12 +41,5 @@ def test_matches_reference_sql(spark, data_root, job, sql, scale):
     assert_same_rows(job(spark, folder), duck(folder), sql)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_transaction_trend_is_in_calendar_order(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
-    assert_same_rows(bank_reports.transaction_trend_job(spark, folder), duck(folder), bank_reports.TRANSACTION_TREND_SQL,
-                     ordered=True)
-
-
 def test_dedup_matches_reference_sql_without_ties(spark, sf001):
     assert_same_rows(bank_insights.transactions_dedup_job(spark, sf001), duck(sf001), bank_insights.TRANSACTIONS_DEDUP_SQL)

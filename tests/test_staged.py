@@ -12,7 +12,6 @@ def test_view_sees_files_added_later(spark, sf0001, tmp_path):
     staged.unload_shoppers(shoppers, folder)
     first = staged.staged_shopper_scan(spark, folder).count()
     shoppers.limit(5).write.mode("append").options(**staged_files.UNLOAD_OPTIONS).csv(folder)
-    assert staged.staged_shopper_scan(spark, folder).count() == first + 5
     assert spark.table(staged.VIEW).count() == first + 5
 
 

@@ -78,7 +78,7 @@ def test_person_merge_stream_in_two_batches_equals_one(spark, sf001, tmp_path):
     root = str(tmp_path / "people")
 
     def run():
-        finish([person.start_person_merge(spark, stream_table(spark, f"{src}/*", PERSON_LANDING), root, CATCH_UP)])
+        finish(person.start_person_merge(spark, stream_table(spark, f"{src}/*", PERSON_LANDING), root, CATCH_UP))
 
     run()
     _land(lines.where(F.col("modified_at") >= cut), src, 2)
@@ -130,16 +130,8 @@ def test_chess_layers_resume_without_repeats(spark, sf001, tmp_path):
     assert chess_feeds.audit(spark, root).count() == landing.count()
 
 
-def test_person_merge_rewrites_only_touched_buckets(spark, tmp_path):
-    root = str(tmp_path / "people")
-    # Made-up person lines for the test.
-    first = [("f1", None, i + 1, f'{{"id": {i}, "name": "p{i}", "seq": 1}}') for i in range(2000)]
-    second = [("f2", None, 1, '{"id": 7, "name": "renamed", "seq": 2}'), ("f2", None, 2, '{"id": null, "seq": 5}')]
-    schema = "file_name string, modified_at timestamp_ntz, line_number bigint, body string"
-    person.merge_batch_into(spark, root, spark.createDataFrame(first, schema), 0)
-    person.merge_batch_into(spark, root, spark.createDataFrame(second, schema), 1)
-    log = spark.read.parquet(f"{root}/bucket_versions")
-    assert log.where("version = 1").count() == 1
-    assert log.where("version = 0").count() == person.BUCKETS
-    table = {r.id: r.name for r in person.current_people(spark, root).collect()}
-    assert len(table) == 2001 and table[7] == "renamed" and table[8] == "p8" and None in table
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/bank_transactions.parquet").repartition(3).write.parquet(f"{tmp_path}/bank_transactions.parquet")
+    spark.read.parquet(f"{sf0001}/watchlist_entities.parquet").write.parquet(f"{tmp_path}/watchlist_entities.parquet")
+    as_folder, as_file = (bank_reports.fraud_detection_stream_job(spark, str(f)) for f in (tmp_path, sf0001))
+    assert as_folder.count() == as_file.count() > 0 and as_folder.exceptAll(as_file).count() == 0
