@@ -76,10 +76,14 @@ def normalised(sentence: Column) -> Column:
 
 def known_sentences(docs: DataFrame) -> DataFrame:
     """The fixed table of known sentences: ``sentence`` (normalised) and ``sentence_id``."""
-    rows = [(text, key) for key, text in SENTENCES.items()]
-    rows += [(f"{o} {the}{n}", f"{key}-named") for key, names in NAMES.items() for n in names for o in OPENINGS for the in ("", "the ")]
-    table = docs.sparkSession.createDataFrame(rows, "text string, sentence_id string")
-    return table.select(normalised(F.col("text")).alias("sentence"), "sentence_id").distinct()
+    def table(rows: list[tuple[str, str]]) -> DataFrame:
+        entries = F.array(*[F.struct(F.lit(key).alias("sentence_id"), F.lit(text).alias("text")) for key, text in rows])
+        return docs.sparkSession.range(1).select(F.inline(entries))
+
+    names = table([(f"{key}-named", the + name) for key, names in NAMES.items() for name in names for the in ("", "the ")])
+    notices = names.withColumn("opening", F.explode(F.array(*map(F.lit, OPENINGS)))).select(
+        "sentence_id", F.concat_ws(" ", "opening", "text").alias("text"))
+    return table(list(SENTENCES.items())).union(notices).select(normalised(F.col("text")).alias("sentence"), "sentence_id").distinct()
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
