@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "bank_customers", "bank_accounts", "bank_transactions", "credit_reports", "watchlist_entities",
-    "bank_landing_lines", "chess_landing", "person_landing", "shopper_profiles",
+    "bank_landing_lines", "chess_landing", "person_landing", "shopper_profiles", "exchange_rates",
 ]
 
 
