@@ -15,7 +15,9 @@ with ties compares with a scalar subquery (``max``), never ``limit(1)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landline.functions import json_fields as J
@@ -213,8 +215,8 @@ def best_side_by_side(stats: DataFrame, info: DataFrame) -> DataFrame:
     """Every combination of the blitz, bullet and rapid leaders.
 
     Each part holds only the players tied at the top of one mode (times their repeated profiles),
-    so the combination stays small. The parts are joined on a constant key; AQE measures the parts
-    at runtime and broadcasts them.
+    so the combination stays small unless very many players tie; :func:`leaders_by_mode` holds the
+    same players without combining them.
     """
     parts = []
     for m in MODES:
@@ -226,6 +228,38 @@ def best_side_by_side(stats: DataFrame, info: DataFrame) -> DataFrame:
     return out.select("blitz_username", "best_blitz", "bullet_username", "best_bullet", "rapid_username", "best_rapid")
 
 
+def leaders_by_mode(stats: DataFrame, info: DataFrame) -> DataFrame:
+    """The best players of every mode, one row per mode and leader."""
+    parts = [
+        best_by_mode(stats, info, m).select(F.lit(m).alias("mode"), "username", F.col(f"best_{m}").alias("rating"))
+        for m in MODES
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _rank(ratings: DataFrame, groups: list[str], name: str) -> DataFrame:
+    """``ratings`` with the rank of each rating in its group: 1 plus the number of higher ones.
+
+    Ranks come from the number of players per rating, so no task sorts all players.
+    """
+    higher = Window.partitionBy(*groups).orderBy(F.col("rating").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = ratings.dropna(subset=groups).groupBy(*groups, "rating").count().select(
+        *groups, "rating", (F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1).alias(name)
+    )
+    return ratings.join(ranks, [*groups, "rating"], "left").select(*ratings.columns, name)
+
+
+def player_standings(stats: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every rated player's rank per mode, overall and within the country of the current profile."""
+    by_mode = F.inline(F.array(*[F.struct(F.lit(m).alias("mode"), F.col(f"last_{m}").alias("rating")) for m in MODES]))
+    rated = stats.where(F.col("username").isNotNull()).select("username", by_mode).where(F.col("rating").isNotNull())
+    best = rated.groupBy("mode", "username").agg(F.max("rating").alias("rating"))
+    players = materialize(best.join(profiles.select("username", "country"), "username", "left").select(
+        "mode", "username", "rating", "country"
+    ))
+    return _rank(_rank(players, ["mode"], "overall_rank"), ["mode", "country"], "country_rank")
+
+
 def _profile_stats_pairs(stats: DataFrame, info: DataFrame) -> DataFrame:
     s = stats.select(F.col("username").alias("_su"), "last_blitz", "fide")
     return info.join(s, info["username"] == s["_su"], "inner").drop("_su")
@@ -377,6 +411,18 @@ def chess_best_side_by_side_job(spark: SparkSession, tables: str) -> DataFrame:
     return best_side_by_side(stats, info)
 
 
+def chess_leaders_by_mode_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The best blitz, bullet and rapid players, one row per mode and leader."""
+    stats, info, _ = _typed(spark, tables)
+    return leaders_by_mode(stats, info)
+
+
+def chess_player_standings_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank of every rated player per game mode, overall and within the player's country."""
+    elements = _elements(spark, tables)
+    return player_standings(shred_stats(elements), current_profiles(elements))
+
+
 def chess_best_named_job(spark: SparkSession, tables: str) -> DataFrame:
     """Name, blitz rating and FIDE rating of the best blitz player among those with a profile."""
     stats, info, _ = _typed(spark, tables)
@@ -430,7 +476,7 @@ def chess_feed_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 LEADERBOARDS = (
-    "best_blitz", "best_bullet", "best_rapid", "best_side_by_side", "best_named", "rating_by_status",
+    "best_blitz", "best_bullet", "best_rapid", "leaders_by_mode", "best_named", "rating_by_status",
     "titled_count", "fide_ranking", "fide_by_title", "live_leaderboard",
 )
 
@@ -441,7 +487,7 @@ def write_leaderboards(stats: DataFrame, info: DataFrame, live: DataFrame, root:
         "best_blitz": best_by_mode(stats, info, "blitz"),
         "best_bullet": best_by_mode(stats, info, "bullet"),
         "best_rapid": best_by_mode(stats, info, "rapid"),
-        "best_side_by_side": best_side_by_side(stats, info),
+        "leaders_by_mode": leaders_by_mode(stats, info),
         "best_named": best_named(stats, info),
         "rating_by_status": rating_by_status(stats, info),
         "titled_count": titled_count(info),

@@ -63,12 +63,12 @@ def _typed_fields(raw: Column, n: Column, layout: T.StructType) -> tuple[list[Co
 
 
 def parse_feed(lines: DataFrame, layout: T.StructType) -> DataFrame:
-    """Data lines parsed by position into ``layout`` plus ``feed``, ``file_name``, ``line_number``,
-    ``line`` and ``_reason`` (NULL for a loaded row). Every line is read with ``layout``."""
+    """Data lines parsed by position into ``layout`` plus ``feed``, ``file_name``, ``modified_at``,
+    ``line_number``, ``line`` and ``_reason`` (NULL for a loaded row). Every line is read with ``layout``."""
     data = lines.where(is_data_line(F.col("line_number"), F.col("line")))
     split = _with_fields(data, {"layout": layout}, by_feed=False)
     typed, reason = _typed_fields(F.col("_raw_layout"), F.col("_n"), layout)
-    return split.select(*typed, "feed", "file_name", "line_number", "line", reason.alias("_reason"))
+    return split.select(*typed, "feed", "file_name", "modified_at", "line_number", "line", reason.alias("_reason"))
 
 
 def loaded_rows(parsed: DataFrame, layout: T.StructType) -> DataFrame:

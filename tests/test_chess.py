@@ -168,6 +168,17 @@ def test_current_profiles_keep_latest_landing(spark, sf001):
     assert got == {u: v[1] for u, v in info.items()}
 
 
+def test_leaders_by_mode_hold_every_tie(spark, sf001):
+    stats, info = chess.chess_shred_stats_job(spark, sf001), chess.chess_shred_info_job(spark, sf001)
+    ratings, profiles = stats.collect(), [r.username for r in info.collect()]
+    want = []
+    for mode in chess.MODES:
+        top = max(r[f"last_{mode}"] for r in ratings if r[f"last_{mode}"] is not None)
+        leaders = [r.username for r in ratings if r[f"last_{mode}"] == top]
+        want += [(mode, u, top) for u in leaders for p in profiles if p == u]
+    assert sorted(map(tuple, chess.leaders_by_mode(stats, info).collect())) == sorted(want)
+
+
 def test_side_by_side_is_product_of_parts(spark, sf001):
     stats, info, _ = chess._typed(spark, sf001)
     counts = [chess.best_by_mode(stats, info, m).count() for m in chess.MODES]
