@@ -124,9 +124,9 @@ def list_landed_files_job(spark: SparkSession, tables: str) -> DataFrame:
     return landed_csv.landed_file_inventory(read_table(spark, tables, "bank_landing_lines"))
 
 
-def bank_feed_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Catch-up run of the incremental CSV ingest; returns the per-file audit."""
-    root = new_run_dir(spark, "bank_feed_ingest")
+def bank_feed_ingest_job(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Catch-up run of the incremental CSV ingest; returns the per-file audit. Resumes on ``root``."""
+    root = root or new_run_dir(spark, "bank_feed_ingest")
     ingest_landed_files(spark, landed_lines_stream(spark, tables), root)
     return bank_feeds.audit(spark, root)
 

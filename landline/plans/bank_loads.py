@@ -114,6 +114,13 @@ def bank_incremental_loads_job(spark: SparkSession, tables: str) -> DataFrame:
     return load_history(spark, root).drop("run_id")
 
 
+def bank_load_new_files_job(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Load the bank files that landed since the last run on ``root``; returns its load history."""
+    root = root or new_run_dir(spark, "bank_load_new_files")
+    load_landed_until(read_table(spark, tables, "bank_landing_lines"), root, dt.datetime.now(dt.UTC).replace(tzinfo=None))
+    return load_history(spark, root).drop("run_id")
+
+
 def bank_landing_to_clean_tables_job(spark: SparkSession, tables: str) -> DataFrame:
     """Landed files to clean tables of current rows; returns the clean transactions."""
     root = new_run_dir(spark, "bank_landing_to_clean_tables")

@@ -464,12 +464,12 @@ def chess_live_leaderboard_job(spark: SparkSession, tables: str) -> DataFrame:
     return live_leaderboard(stats, info, live)
 
 
-def chess_feed_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Catch-up run of the incremental chess ingest; returns the per-file audit."""
+def chess_feed_ingest_job(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Catch-up run of the incremental chess ingest; returns the per-file audit. Resumes on ``root``."""
     from landline.streaming import chess_feeds
     from landline.streaming.runner import CATCH_UP, stream_table
 
-    root = new_run_dir(spark, "chess_feed_ingest")
+    root = root or new_run_dir(spark, "chess_feed_ingest")
     landing = stream_table(spark, tables, CHESS_LANDING, "chess_landing.parquet")
     chess_feeds.catch_up(spark, landing, root, CATCH_UP)
     return chess_feeds.audit(spark, root)
