@@ -23,6 +23,7 @@ END_OF_TEXT = 0
 PIECES_PER_TASK = 1_000_000
 CACHED_CHUNKS = 500_000
 DOCUMENTS_AT_ONCE = 200
+WORDS_PER_LINE = 256
 
 #: An ASCII letter before punctuation other than an apostrophe: the tokenizer always splits there.
 WORD_END = re.compile(rb"([a-z])(?=[!-&(-/:-@\[-`{-~])")
@@ -34,7 +35,8 @@ PLACED = PIECES + ", sequence_id bigint, offset bigint"
 class ChunkEncoder:
     """Encodes texts chunk by chunk between ASCII white space, remembering each chunk's ids.
 
-    Exact only for tokenizers that ignore case, drop white space and never merge across it.
+    Exact only for tokenizers that ignore case, drop white space and never merge across it, and whose
+    vocabulary marks the tokens that end a word.
     """
 
     def __init__(self, definition: str):
@@ -43,6 +45,9 @@ class ChunkEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
 
     def chunks(self, text: bytes) -> list[bytes]:
@@ -50,6 +55,25 @@ class ChunkEncoder:
         lower = text.lower()
         return text.split() if any(a in lower for a in self.added) else WORD_END.sub(rb"\1 ", lower).split()
 
+    def learn(self, chunks: list[bytes]) -> None:
+        """Remember the ids of new chunks; words of letters only share lines, which is faster."""
+        words, others = [], []
+        for chunk in chunks:
+            (words if chunk.decode().isalpha() else others).append(chunk)
+        lines = [words[at : at + WORDS_PER_LINE] for at in range(0, len(words), WORDS_PER_LINE)]
+        for line, ids in zip(lines, self.token_ids([b" ".join(line) for line in lines]), strict=True):
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) != len(line):  # the tokenizer splits one of these words
+                others += line
+                continue
+            places, data = [0, *(4 * ends).tolist()], ids.tobytes()
+            self.known.update((w, data[a:b]) for w, a, b in zip(line, places, places[1:]))
+        self.known.update((c, ids.tobytes()) for c, ids in zip(others, self.token_ids(others), strict=True))
+
+    def token_ids(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return (np.array(e.ids, "<u4") for e in found)
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The token ids of every text as little-endian unsigned 32-bit numbers."""
         texts = [self.chunks(t.encode()) for t in texts]
@@ -57,8 +81,7 @@ class ChunkEncoder:
         if len(known) > CACHED_CHUNKS:
             known.clear()
         if new := [c for c in set().union(*texts) if c not in known]:
-            found = self.tokenizer.encode_batch_fast([c.decode() for c in new], add_special_tokens=False)
-            known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(new, found, strict=True))
+            self.learn(new)
         return (b"".join(map(known.__getitem__, t)) for t in texts)
 
 
