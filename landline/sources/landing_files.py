@@ -18,9 +18,11 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landline.streaming.runner import FILES_PER_BATCH
+
 
 def _whole_files(spark: SparkSession, folder: str, streaming: bool, glob: str | None) -> DataFrame:
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH) if streaming else spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     reader = reader.option("recursiveFileLookup", "true")

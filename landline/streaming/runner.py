@@ -15,16 +15,19 @@ from pyspark.sql.types import StructType
 
 EVERY_MINUTE = {"processingTime": "1 minute"}
 CATCH_UP = {"availableNow": True}
+#: A catch-up run takes a long backlog in several micro-batches of so many files.
+FILES_PER_BATCH = 1_000
 
 
-def stream_table(spark: SparkSession, folder: str, schema: StructType, file_name: str | None = None) -> DataFrame:
-    """A Parquet table folder read as a stream of newly added files.
+def stream_table(spark: SparkSession, folder: str, schema: StructType, file_name: str | None = None,
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A Parquet table folder read as a stream of newly added files, ``files_per_batch`` at a time.
 
     With ``file_name`` only that table of ``folder`` is read, whether it is one file or a folder of
     files: Spark takes the path for a pattern, and a pattern may match either.
     """
     path = f"{folder}/{file_name[:-1]}[{file_name[-1]}]" if file_name else folder
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def append_to_table(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str | None = None,

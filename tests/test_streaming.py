@@ -135,3 +135,16 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
     spark.read.parquet(f"{sf0001}/watchlist_entities.parquet").write.parquet(f"{tmp_path}/watchlist_entities.parquet")
     as_folder, as_file = (bank_reports.fraud_detection_stream_job(spark, str(f)) for f in (tmp_path, sf0001))
     assert as_folder.count() == as_file.count() > 0 and as_folder.exceptAll(as_file).count() == 0
+
+
+def test_backlog_in_small_batches_equals_one_batch(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(f"{sf0001}/bank_landing_lines.parquet")
+    lines.repartition(3).write.parquet(f"{tmp_path}/landing")
+    audits = []
+    for files in (1, 10):
+        root = f"{tmp_path}/bank-{files}"
+        stream = stream_table(spark, f"{tmp_path}/landing", BANK_LANDING_LINES, files_per_batch=files)
+        finish(bank_feeds.start_feed_ingest(stream, root, CATCH_UP))
+        audits.append({tuple(r) for r in bank_feeds.audit(spark, root).collect()})
+        assert spark.read.parquet(f"{root}/audit").select("batch_id").distinct().count() == (3 if files == 1 else 1)
+    assert audits[0] == audits[1] and audits[0]
