@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from landline.llm.decontamination import find_contamination, proximity_matches
-from landline.llm.language_id import predict, train
+from landline.llm.language_id import identify_languages, predict, train
 from landline.llm.licenses import SENTENCES, scan_licenses
 from landline.llm.packing import pack_documents, sum_of_squares_fit
 from landline.llm.page_text import extract_pages
@@ -103,3 +103,10 @@ def test_licenses(documents):
     ]
     got = {r.doc_id: r.licenses for r in scan_licenses(documents(rows)).collect()}
     assert got == {1: ["MIT"], 2: ["BSD-3-Clause"], 3: ["BSD-2-Clause"], 4: [], 5: [], 6: [], 7: [], None: ["CC-BY-4.0"]}
+
+
+def test_language_of_held_out_documents(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    judged = identify_languages(docs).where("held_out").join(docs.where("lang is not null"), "doc_id").where("lang_pred <> 'und'")
+    right, total = judged.selectExpr("count_if(lang = lang_pred)", "count(*)").first()
+    assert total > 100 and right / total > 0.95, (right, total)
