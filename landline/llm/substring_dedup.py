@@ -108,11 +108,12 @@ def repeated_passages(texts: DataFrame, length: int = PASSAGE_WORDS) -> DataFram
     whole reach repeats an earlier one, all of it is covered. Only the first anchor of each distinct
     reach is left, and only if its seed has several; those are extended word by word.
     Repeats of a whole reach within one document are left to :func:`remove_repeated_passages`.
+    Rows that repeat a document list the same anchors, which share a rank.
     """
     same = Window.partitionBy("seed", "context").orderBy("doc_id", "position")
     seed = Window.partitionBy("seed")
     found = anchors(texts, length).repartition("seed").withColumns({
-        "nth": F.row_number().over(same),
+        "nth": F.rank().over(same),
         "contested": F.min("context").over(seed) != F.max("context").over(seed),
     }).where("nth > 1 or contested")
     whole = found.where("nth > 1").select(

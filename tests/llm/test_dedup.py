@@ -63,7 +63,11 @@ def test_repeated_passages(documents):
             seen.add(passage)
         kept = " ".join(w for i, w in enumerate(words) if i not in gone)
         expected[doc_id] = (len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest(), kept)
-    assert {r[0]: tuple(r)[1:] for r in remove_repeated_passages(documents(ROWS)).collect()} == expected
+    rows = [*ROWS, ROWS[1], (20, prose(8, 50)), (20, prose(8, 50))]
+    words = prose(8, 50)
+    expected[20] = (50, 0, hashlib.sha256(words.encode()).hexdigest(), words)
+    got = remove_repeated_passages(documents(rows)).collect()
+    assert len(got) == len(rows) and all(tuple(r)[1:] == expected[r.doc_id] for r in got)
 
 
 def test_repeated_strings(documents):
