@@ -11,13 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landline.llm.substring_dedup import NO_ID
+from landline.llm.substring_dedup import NO_ID, identified, identity, with_ranges
 from landline.llm.text_arrays import as_signed, byte_hash, first_of_each, mix, text_slices, winnow
 
 STRING_BYTES = 400
 #: A round decides about groups of this many neighbouring string starts at once.
 ROUNDS = (256, 32, 4, 1)
-RANKED = "doc_id bigint, position int, low int, core bigint, whole bigint, copies bigint, settled boolean"
+RANKED = "doc_id bigint, digest bigint, position int, low int, core bigint, whole bigint, copies bigint, settled boolean"
 KEPT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text binary"
 
 
@@ -60,10 +60,10 @@ def first_ranks(texts: DataFrame, length: int = STRING_BYTES) -> DataFrame:
                 at, rows, core, whole, first_here, copies = _positions(data, documents, length)
                 at, rows, core, whole, copies = (x[first_here] for x in (at, rows, core, whole, copies))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows + first)), pa.array((at - documents[rows]).astype(np.int32)),
+                    [*identity(batch, rows + first), pa.array((at - documents[rows]).astype(np.int32)),
                      pa.array(np.zeros(len(at), np.int32)), pa.array(as_signed(core)), pa.array(as_signed(whole)), pa.array(copies),
                      pa.array(np.zeros(len(at), bool))],
-                    ["doc_id", "position", "low", "core", "whole", "copies", "settled"],
+                    ["doc_id", "digest", "position", "low", "core", "whole", "copies", "settled"],
                 )
 
     return texts.mapInArrow(rank, RANKED)
@@ -87,18 +87,18 @@ def next_ranks(texts: DataFrame, undecided: DataFrame, size: int, parts: int, le
                     hashes, position + documents[rows], low, size, documents[rows], documents[rows + 1], length
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows[inside] + first)), pa.array(position[inside]),
+                    [*identity(batch, rows[inside] + first), pa.array(position[inside]),
                      pa.array(low[inside].astype(np.int32)), pa.array(as_signed(core)), pa.array(as_signed(whole)),
                      pa.array(np.ones(len(core), np.int64)), pa.array(settled[inside])],
-                    ["doc_id", "position", "low", "core", "whole", "copies", "settled"],
+                    ["doc_id", "digest", "position", "low", "core", "whole", "copies", "settled"],
                 )
 
-    listed = undecided.groupBy("doc_id").agg(F.collect_list(F.struct("position", "low", "settled")).alias("groups"))
-    return texts.join(listed, "doc_id").select("doc_id", "text", "groups").mapInArrow(rank, RANKED)
+    listed = undecided.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("position", "low", "settled")).alias("groups"))
+    return texts.join(listed, ["doc_id", "digest"]).select("doc_id", "digest", "text", "groups").mapInArrow(rank, RANKED)
 
 
 def repeated_strings(texts: DataFrame, length: int = STRING_BYTES) -> DataFrame:
-    """Byte ranges covered by strings of ``length`` bytes that occur more than once: ``doc_id, start, stop``.
+    """Byte ranges covered by strings of ``length`` bytes that occur more than once: ``doc_id, digest, start, stop``.
 
     Each round sorts the pair of names of every group of neighbouring string starts. ``core`` names
     the bytes that all strings of the group share: if it is unique, so are they. ``whole`` names all
@@ -114,11 +114,11 @@ def repeated_strings(texts: DataFrame, length: int = STRING_BYTES) -> DataFrame:
         whole = Window.partitionBy("core", "low", "whole")
         judged = ranked.repartition("core").withColumns({
             "copies": F.sum("copies").over(whole),
-            "nth": F.row_number().over(whole.orderBy("doc_id", "position")),
+            "nth": F.row_number().over(whole.orderBy("doc_id", "digest", "position")),
             "mixed": F.min("whole").over(core) != F.max("whole").over(core),
         })
         covered = judged.where("copies > 1 and not settled").select(
-            "doc_id", F.greatest(F.lit(0), F.col("position") - F.col("low") - size + 1).alias("start"),
+            "doc_id", "digest", F.greatest(F.lit(0), F.col("position") - F.col("low") - size + 1).alias("start"),
             (F.col("position") - F.col("low") + length).alias("stop"),
         )
         found = covered if found is None else found.union(covered)
@@ -136,13 +136,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = STRING_BYTES) -> Data
     n_removed, n_spans`` (maximal removed runs), ``kept_sha256`` and ``kept_text`` (binary, since a cut
     may fall inside a character).
 
-    NULL and empty texts have no bytes. A NULL ``doc_id`` is an id like any other. Rows that repeat a
-    ``doc_id`` and its text count as two places and remove each other.
+    NULL and empty texts have no bytes. A NULL ``doc_id`` is an id like any other. Rows that share a
+    ``doc_id`` are judged each by its own text; if they repeat it, they count as two places and remove
+    each other.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), "text")
-    ranges = repeated_strings(texts, length).groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
-    )
+    texts = identified(docs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,5 +167,5 @@ def remove_repeated_strings(docs: DataFrame, length: int = STRING_BYTES) -> Data
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"],
                 )
 
-    return texts.join(ranges, "doc_id", "left").select("doc_id", "text", "starts", "stops").mapInArrow(cut, KEPT).withColumn(
+    return with_ranges(texts, repeated_strings(texts, length)).mapInArrow(cut, KEPT).withColumn(
         "doc_id", F.nullif("doc_id", F.lit(NO_ID)))

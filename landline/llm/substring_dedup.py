@@ -19,10 +19,28 @@ from landline.llm.text_arrays import (
 PASSAGE_WORDS = 20
 ANCHORS_AMONG = 16
 NO_ID = -(1 << 63)
+ANCHORS = "doc_id bigint, digest bigint, position int, seed bigint, context bigint"
 KEPT = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, kept_text string"
 _IS_WORD = byte_class(SPACE_BYTES)
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """``doc_id`` (never NULL), ``digest`` and ``text``: rows are one document only if id and text agree."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("digest"), "text")
+
+
+def identity(batch: pa.RecordBatch, rows: np.ndarray) -> list[pa.Array]:
+    """``doc_id`` and ``digest`` of the given rows."""
+    return [batch.column(key).take(pa.array(rows)) for key in ("doc_id", "digest")]
+
+
+def with_ranges(texts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Every text with the ``starts`` and ``stops`` of its distinct ranges: ``doc_id, text, starts, stops``."""
+    listed = ranges.groupBy("doc_id", "digest").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
+    return texts.join(listed, ["doc_id", "digest"], "left").select(
+        "doc_id", "text", F.col("ranges.start").alias("starts"), F.col("ranges.stop").alias("stops"))
+
+
 class Passages:
     """The words of one slice of documents, their anchors, and hashes of any run of words."""
 
@@ -52,7 +70,7 @@ class Passages:
 
 
 def anchors(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
-    """Winnowed anchors: ``doc_id, position, seed, context``; every passage of ``length`` words holds one.
+    """Winnowed anchors: ``doc_id, digest, position, seed, context``; every passage of ``length`` words holds one.
 
     Of anchors that repeat with their whole reach in one document, only the first is listed.
     """
@@ -65,18 +83,18 @@ def anchors(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
                 at, context = at[first_here], context[first_here]
                 rows = texts.document[at]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows + first)), pa.array((at - texts.firsts[rows]).astype(np.int32)),
+                    [*identity(batch, rows + first), pa.array((at - texts.firsts[rows]).astype(np.int32)),
                      pa.array(as_signed(texts.seeds[at])), pa.array(as_signed(context))],
-                    ["doc_id", "position", "seed", "context"],
+                    ["doc_id", "digest", "position", "seed", "context"],
                 )
 
-    return docs.mapInArrow(find, "doc_id bigint, position int, seed bigint, context bigint")
+    return docs.mapInArrow(find, ANCHORS)
 
 
 def passages_around(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
-    """The passages whose smallest seed is one of ``positions``: ``doc_id, position, seed, context``.
+    """The passages whose smallest seed is one of ``positions``: ``doc_id, digest, position, seed, context``.
 
-    ``docs`` has ``doc_id, text, positions``. Here ``position`` is the passage's first word and
+    ``docs`` has ``doc_id, digest, text, positions``. Here ``position`` is the passage's first word and
     ``context`` the hash of its words.
     """
 
@@ -93,16 +111,16 @@ def passages_around(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
                 at, begins = at[own], begins[own]
                 rows = texts.document[at]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows + first)), pa.array((begins - texts.firsts[rows]).astype(np.int32)),
+                    [*identity(batch, rows + first), pa.array((begins - texts.firsts[rows]).astype(np.int32)),
                      pa.array(as_signed(texts.seeds[at])), pa.array(as_signed(texts.words.spans(begins, begins + length)))],
-                    ["doc_id", "position", "seed", "context"],
+                    ["doc_id", "digest", "position", "seed", "context"],
                 )
 
-    return docs.mapInArrow(extend, "doc_id bigint, position int, seed bigint, context bigint")
+    return docs.mapInArrow(extend, ANCHORS)
 
 
 def repeated_passages(texts: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
-    """Word ranges covered by passages that start earlier in another place: ``doc_id, start, stop``.
+    """Word ranges covered by passages that start earlier in another place: ``doc_id, digest, start, stop``.
 
     Anchors with equal seeds are sorted together, extended to the full reach of a passage. Where the
     whole reach repeats an earlier one, all of it is covered. Only the first anchor of each distinct
@@ -110,19 +128,20 @@ def repeated_passages(texts: DataFrame, length: int = PASSAGE_WORDS) -> DataFram
     Repeats of a whole reach within one document are left to :func:`remove_repeated_passages`.
     Rows that repeat a document list the same anchors, which share a rank.
     """
-    same = Window.partitionBy("seed", "context").orderBy("doc_id", "position")
+    same = Window.partitionBy("seed", "context").orderBy("doc_id", "digest", "position")
     seed = Window.partitionBy("seed")
     found = anchors(texts, length).repartition("seed").withColumns({
         "nth": F.rank().over(same),
         "contested": F.min("context").over(seed) != F.max("context").over(seed),
     }).where("nth > 1 or contested")
     whole = found.where("nth > 1").select(
-        "doc_id", F.greatest(F.lit(0), F.col("position") - ANCHORS_AMONG + 1).alias("start"), (F.col("position") + length).alias("stop")
+        "doc_id", "digest", F.greatest(F.lit(0), F.col("position") - ANCHORS_AMONG + 1).alias("start"),
+        (F.col("position") + length).alias("stop")
     )
-    open_ = found.where("nth = 1").groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
-    single = passages_around(texts.join(open_, "doc_id").select("doc_id", "text", "positions"), length).distinct().withColumn(
-        "nth", F.row_number().over(same)).where("nth > 1").select(
-        "doc_id", F.col("position").alias("start"), (F.col("position") + length).alias("stop")
+    open_ = found.where("nth = 1").groupBy("doc_id", "digest").agg(F.collect_set("position").alias("positions"))
+    contested = texts.join(open_, ["doc_id", "digest"]).select("doc_id", "digest", "text", "positions")
+    single = passages_around(contested, length).distinct().withColumn("nth", F.row_number().over(same)).where("nth > 1").select(
+        "doc_id", "digest", F.col("position").alias("start"), (F.col("position") + length).alias("stop")
     )
     return whole.union(single)
 
@@ -136,12 +155,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> Da
     the kept words joined by single spaces) and ``kept_text``.
 
     NULL and empty texts have no words. A NULL ``doc_id`` comes before all others. Rows that repeat a
-    ``doc_id`` and its text are one document: they do not remove each other.
+    ``doc_id`` and its text are one document: they do not remove each other. Rows that share a
+    ``doc_id`` but not the text are documents of their own, in the order of a digest of their texts.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), "text")
-    ranges = repeated_passages(texts, length).groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
-    )
+    texts = identified(docs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,5 +185,5 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> Da
                     ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"],
                 )
 
-    return texts.join(ranges, "doc_id", "left").select("doc_id", "text", "starts", "stops").mapInArrow(cut, KEPT).withColumn(
+    return with_ranges(texts, repeated_passages(texts, length)).mapInArrow(cut, KEPT).withColumn(
         "doc_id", F.nullif("doc_id", F.lit(NO_ID)))

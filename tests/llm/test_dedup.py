@@ -84,6 +84,17 @@ def test_repeated_strings(documents):
         assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept_text)) == (len(data), len(gone), spans, kept), row.doc_id
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+@pytest.mark.parametrize(("operator", "removed"), [(remove_repeated_passages, 90), (remove_repeated_strings, 2 * len(SHARED.encode()))])
+def test_texts_that_share_an_id(documents, doc_id, operator, removed):
+    unique = [prose(11, 300), "short", None]
+    texts = [prose(12, 40) + " " + SHARED, SHARED + " " + prose(13, 200), *unique]
+    got = operator(documents([(doc_id, t) for t in texts])).collect()
+    kept = {r.kept_text if isinstance(r.kept_text, str) else bytes(r.kept_text).decode(errors="replace") for r in got}
+    assert len(got) == len(texts) and {r.doc_id for r in got} == {doc_id}
+    assert sum(r.n_removed for r in got) == removed and kept >= {t or "" for t in unique}
+
+
 def linked(fingerprints, bits):
     groups = {f: {f} for f in fingerprints}
     for a in fingerprints:
