@@ -49,13 +49,25 @@ SENTENCES = {
     "bsd-endorsement": (
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived"
         " from this software without specific prior written permission."),
-    "gpl2-terms": (
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as"
-        " published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
-    "gpl3-terms": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as"
-        " published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    "apache-header": (
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
+    "apache-foundation-header": (
+        "The ASF licenses this file to you under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
+        " compliance with the License."),
+    "mpl2-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    **{
+        key: (
+            f"You can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free Software"
+            f" Foundation, either version {version} of the License, or (at your option) any later version.")
+        for key, name, version in (
+            ("gpl2-terms", "General", "2"), ("gpl3-terms", "General", "3"), ("lgpl2.1-terms", "Lesser General", "2.1"),
+            ("lgpl3-terms", "Lesser General", "3"), ("agpl3-terms", "Affero General", "3"),
+        )
+    },
 }
+#: Where a sentence ends: after its closing mark ("v. 2.0" has none), after "... is free software;", whatever
+#: the program's name, and at lines without letters or digits, as between the paragraphs of a comment.
+SENTENCE_END = r"(?<=[.:!?]|\bsoftware;)(?<!\bv\.)\s+(?:\d+\. |[-*] )?|\n[^\p{L}\p{N}\n]*\n\s*"
 #: Licences and the sentences that make them up, in order. Longer rules come before those they contain.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
@@ -64,6 +76,12 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("GPL-2.0-or-later", ["gpl2-terms"]),
     ("GPL-3.0-or-later", ["gpl3-terms"]),
+    ("LGPL-2.1-or-later", ["lgpl2.1-terms"]),
+    ("LGPL-3.0-or-later", ["lgpl3-terms"]),
+    ("AGPL-3.0-or-later", ["agpl3-terms"]),
+    ("Apache-2.0", ["apache-header"]),
+    ("Apache-2.0", ["apache-foundation-header"]),
+    ("MPL-2.0", ["mpl2-header"]),
     *((name, [f"{name}-named"]) for name in NAMES),
 ]
 
@@ -89,7 +107,7 @@ def known_sentences(docs: DataFrame) -> DataFrame:
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Recognise licences in every whole text.
 
-    Texts are cut at sentence ends (so wrapped lines stay together) and, apart from that, at line
+    Texts are cut at sentence ends and blank lines (so wrapped lines stay together) and, apart from that, at line
     ends (so a notice after an unfinished line is seen). Known sentences become identifiers; a licence
     is found where its rule's identifiers follow each other, with any unknown text in between. A
     two-clause rule does not count where the same sentences belong to the three-clause one.
@@ -102,7 +120,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         return docs.select("doc_id", F.lit(kind).alias("kind"), F.posexplode(F.split("text", pattern)).alias("place", "sentence"))
 
     known = F.broadcast(known_sentences(docs))  # a few hundred rows, fixed by the tables above
-    found = cut(r"(?<=[.:!?])\s+(?:\d+\. |[-*] )?", 0).union(cut(r"\s*\n\s*", 1))
+    found = cut(SENTENCE_END, 0).union(cut(r"\s*\n\s*", 1))
     sequences = found.withColumn("sentence", normalised(F.col("sentence"))).join(known, "sentence").groupBy("doc_id", "kind").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("place", "sentence_id"))), lambda s: s["sentence_id"]).alias("ids")
     )

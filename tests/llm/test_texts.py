@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -95,6 +96,32 @@ def test_page_text(spark):
     assert got == [(1, "u", text, len(text)), (2, None, "", 0), (None, "u", "plain", 5), (4, "u", "", 0)]
 
 
+def test_wrapped_license_headers(documents):
+    gnu = (
+        "{} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the"
+        " Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    )
+    apache = 'the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+    headers = [
+        ("MIT", f"MIT License\n\nCopyright (c) 2020 A. Writer\n\n{SENTENCES['mit-grant']}\n\n{SENTENCES['mit-notice']}\n\nTHE SOFTWARE IS"),
+        ("GPL-3.0-or-later", gnu.format("This program", ":", "General", ",", "3")),
+        ("GPL-2.0-or-later", gnu.format("Landline", ";", "General", ";", "2")),
+        ("LGPL-2.1-or-later", gnu.format("This library", ";", "Lesser General", ";", "2.1")),
+        ("LGPL-3.0-or-later", gnu.format("This program", ":", "Lesser General", ",", "3")),
+        ("AGPL-3.0-or-later", gnu.format("This program", ":", "Affero General", ",", "3")),
+        ("Apache-2.0", f"Licensed under {apache} You may obtain a copy of the License at"),
+        ("Apache-2.0", f"See the NOTICE file. The ASF licenses this file to You under {apache}"),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not"),
+    ]
+    rows = []
+    for mark in ("", " * ", "# "):
+        for name, header in headers:
+            lines = [line for part in f"Copyright 2020 A. Writer\n\n{header}".split("\n") for line in textwrap.wrap(part, 70) or [""]]
+            rows.append((len(rows), name, "\n".join((mark + line).rstrip() for line in lines)))
+    got = {r.doc_id: r.licenses for r in scan_licenses(documents([(i, text) for i, _, text in rows])).collect()}
+    assert got == {i: [name] for i, name, _ in rows}
+
+
 def test_licenses(documents):
     bsd = "\n".join(re.sub(r"(.{60}\S*) ", r"\1\n", SENTENCES[k]) for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"))
     rows = [
