@@ -15,18 +15,31 @@ DROPPED = frozenset((
     "aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script",
     "select", "style", "svg", "template", "textarea", "title",
 ))
-#: Words in class, id or role that mark the same.
+#: Whole names in class, id or role that mark the same.
 DROPPED_LABELS = frozenset((
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "contentinfo", "cookie", "cookies", "menu", "navigation", "newsletter", "notice", "promo", "related", "share", "sidebar",
-    "social", "sponsored",
+    "social", "sponsored", "ad-banner", "ad-container", "comment-list", "comments-area", "cookie-banner", "cookie-notice", "main-menu",
+    "related-posts", "share-buttons", "site-footer", "social-share",
 ))
+#: Elements that hold the main text whatever their labels say.
+NEVER_DROPPED = MAIN | {"body", "html"}
 BLOCKS = frozenset((
     "address", "article", "blockquote", "body", "dd", "details", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4",
     "h5", "h6", "header", "hr", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tr", "ul",
 ))
 SPACED = frozenset(("br", "td", "th"))
 VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"))
+TRACKED = (BLOCKS | DROPPED | {"tbody", "td", "tfoot", "th", "thead"}) - VOID
+_AFTER_TEXT = BLOCKS | {"aside", "dialog", "footer", "form", "menu", "nav", "td", "th"}
+_AFTER_CELL = frozenset(("tbody", "td", "tfoot", "th", "tr"))
+#: Elements whose end tag may be missing, and the start tags that then end them.
+IMPLIED_ENDS = {
+    "p": _AFTER_TEXT, "head": _AFTER_TEXT, "li": {"li"}, "dt": {"dd", "dt"}, "dd": {"dd", "dt"}, "td": _AFTER_CELL, "th": _AFTER_CELL,
+    "tr": _AFTER_CELL - {"td", "th"},
+}
+#: Inside of these, start tags end nothing further out.
+ENCLOSING = frozenset(("button", "dl", "menu", "noscript", "object", "ol", "svg", "table", "template", "ul"))
 TEXTS = "page_id bigint, url string, text string, n_chars bigint"
 
 
@@ -39,7 +52,7 @@ class MainText(HTMLParser):
         self.open: list[str] = []
         self.main_depth = 0
         self.dropped: str | None = None
-        self.dropped_depth = 0
+        self.inside_dropped: list[str] = []
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.open).split()):
@@ -48,14 +61,18 @@ class MainText(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if self.dropped:
-            self.dropped_depth += tag == self.dropped
-            return
+            if tag not in IMPLIED_ENDS.get(self.dropped, ()) or not ENCLOSING.isdisjoint(self.inside_dropped):
+                if tag in TRACKED or tag == self.dropped:
+                    self.inside_dropped.append(tag)
+                return
+            self.dropped = None
         labels = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         drops = tag in DROPPED or tag == "header" and not self.main_depth
-        if tag not in VOID and (drops or labels and not DROPPED_LABELS.isdisjoint(labels.replace("-", " ").replace("_", " ").split())):
+        labelled = labels and tag not in NEVER_DROPPED and not DROPPED_LABELS.isdisjoint(labels.replace("_", "-").split())
+        if tag not in VOID and (drops or labelled):
             if tag in BLOCKS or tag in DROPPED:
                 self.end_block()
-            self.dropped, self.dropped_depth = tag, 1
+            self.dropped, self.inside_dropped = tag, []
         elif tag in BLOCKS:
             self.end_block()
             self.main_depth += tag in MAIN
@@ -69,10 +86,17 @@ class MainText(HTMLParser):
 
     def handle_endtag(self, tag):
         if self.dropped:
-            self.dropped_depth -= tag == self.dropped
-            if not self.dropped_depth:
-                self.dropped = None
-        elif tag in BLOCKS:
+            if tag in self.inside_dropped:
+                while self.inside_dropped.pop() != tag:
+                    pass
+                return
+            outer = self.dropped in IMPLIED_ENDS and tag in TRACKED and tag != "p"
+            if tag != self.dropped and not outer:
+                return
+            ended, self.dropped = self.dropped, None
+            if tag == ended:
+                return
+        if tag in BLOCKS:
             self.end_block()
             self.main_depth -= tag in MAIN and self.main_depth > 0
 

@@ -96,6 +96,18 @@ def test_page_text(spark):
     assert got == [(1, "u", text, len(text)), (2, None, "", 0), (None, "u", "plain", 5), (4, "u", "", 0)]
 
 
+def test_labels_and_missing_end_tags(spark):
+    pages = {
+        "<body class='single no-sidebar'><p>Kept": "Kept",
+        "<html id=social><article class='post comments-open comments'><p>One<p class=ad>Buy<p>Two</article>": "One\n\nTwo",
+        "<div><p class=ad>Buy <b>now</b></div>After": "After",
+        "<ul><li>a<li class=ad>Buy<ul><li>this</ul>now<li>b<li class=promo>x</ul><p>c": "a\n\nb\n\nc",
+        "<head><title>T</title><body><p>Text<div class='comments'><div><nav></div>x</div>end": "Text\n\nend",
+    }
+    rows = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id bigint, url string, html string")
+    assert [r.text for r in extract_pages(rows).orderBy("page_id").collect()] == list(pages.values())
+
+
 def test_wrapped_license_headers(documents):
     gnu = (
         "{} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the"
