@@ -6,7 +6,7 @@ hands it on; all but the last return the columns of ``documents`` unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landline.llm.decontamination import find_contamination
@@ -18,30 +18,54 @@ from landline.session import new_run_dir
 from landline.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` of id and text, since ids may be NULL or shared by different texts."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull()))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """``docs`` as operators read them, with the key in place of the id."""
+    return _keyed(docs).withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
+def _matching(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with their ``row_key``, whose key is a ``doc_id`` of ``kept``."""
+    return _keyed(docs).join(kept.select(F.col("doc_id").alias("row_key")), "row_key", "left_semi")
+
+
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` (NULL included) is in ``kept``."""
-    ids = kept.select(F.col("doc_id").alias("kept_doc_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_doc_id"]), "left_semi")
+    return _matching(docs, kept).select(docs.columns)
+
+
+def _first_of_each(docs: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """The key, as ``doc_id``, of the first document of each ``component_id``: by ``order``, then key."""
+    places = _keyed(docs).select("row_key", F.struct(*order, "row_key").alias("place"))
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    return places.join(members, "row_key").groupBy("component_id").agg(F.min("place").alias("place")).select(
+        F.col("place.row_key").alias("doc_id"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language: NULL texts and texts without letters."""
-    return _keep(docs, identify_languages(docs).where(F.col("lang_pred") != UNKNOWN))
+    return _keep(docs, identify_languages(_by_key(docs)).where(F.col("lang_pred") != UNKNOWN))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _keep(docs, exact_duplicates(docs).where("kept"))
+    """Keep one row of each group of equal texts: the longest, then the smallest id (NULL first)."""
+    groups = exact_duplicates(_by_key(docs)).withColumnRenamed("text_sha256", "component_id")
+    size = F.char_length(F.coalesce("text", F.lit("")))
+    first = _first_of_each(docs, groups, (-size).alias("order"), F.col("doc_id"))
+    return _matching(docs, first).dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    return _keep(docs, simhash_components(docs).where("doc_id <=> component_id"))
+    return _keep(docs, _first_of_each(docs, simhash_components(_by_key(docs)), F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id")))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat a passage of a benchmark item."""
-    return _keep(docs, find_contamination(docs, read_table(spark, folder, "benchmark")).where("not contaminated"))
+    return _keep(docs, find_contamination(_by_key(docs), read_table(spark, folder, "benchmark")).where("not contaminated"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
