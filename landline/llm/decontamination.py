@@ -14,6 +14,8 @@ from landline.llm.text_arrays import RollingHash, _BYTE_VALUES, as_signed, text_
 
 WINDOW_WORDS = 10
 RARE_TERMS = 3
+#: Starts the internal keys of items without an id.
+NO_ITEM_ID = "\x00"
 BUCKET_BITS = 18
 POSTINGS = "doc_id bigint, term bigint, position int"
 REPORT = "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean"
@@ -36,7 +38,10 @@ def _buckets(terms: np.ndarray) -> np.ndarray:
 
 
 def item_terms(benchmark: DataFrame) -> DataFrame:
-    """``item_id`` (string) and its ``terms`` (word hashes in order); items without words are left out."""
+    """``item_id`` (string) and its ``terms`` (word hashes in order); items without words are left out.
+
+    Items with a NULL id get a key made from their text.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,8 +52,8 @@ def item_terms(benchmark: DataFrame) -> DataFrame:
                     [batch.column("item_id").slice(first, len(column)), column], ["item_id", "terms"]
                 )
 
-    read_items = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null")
-    return read_items.mapInArrow(read, "item_id string, terms array<bigint>").where("size(terms) > 0")
+    key = F.concat(F.lit(NO_ITEM_ID), F.sha2("text", 256))
+    return benchmark.select(F.coalesce(F.col("item_id").cast("string"), key).alias("item_id"), "text").where("text is not null").mapInArrow(read, "item_id string, terms array<bigint>").where("size(terms) > 0")
 
 
 def bucket_counts(docs: DataFrame, wanted: np.ndarray) -> np.ndarray:
@@ -151,7 +156,8 @@ def proximity_matches(docs: DataFrame, benchmark: DataFrame, slop: int = 5, wind
     near = Window.partitionBy("item_id", "doc_id").orderBy("shift").rangeBetween(0, slop)
     needed = found.groupBy("item_id").agg(F.count_distinct("place").alias("needed"))
     return found.withColumn("places", F.size(F.collect_set("place").over(near))).join(needed, "item_id").where(
-        "places = needed").select("doc_id", "item_id").distinct()
+        "places = needed").select(
+        "doc_id", F.when(~F.col("item_id").startswith(NO_ITEM_ID), F.col("item_id")).alias("item_id")).distinct()
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, rare: int = RARE_TERMS) -> DataFrame:
@@ -164,8 +170,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
     Returns one row per input row: ``doc_id, n_words, n_hit`` (words inside a found passage),
     ``n_items``, ``items_sha256`` (of the sorted, comma-joined ids of found items) and
-    ``contaminated``. NULL and empty texts have no words; NULL items and items without words match
-    nothing. Rows that share a ``doc_id`` but not the text are still compared each on its own.
+    ``contaminated``. NULL and empty texts have no words; items without words match nothing. Items
+    with a NULL id count like others but are left out of ``items_sha256``. Rows that share a ``doc_id`` but not the text are still compared each on its own.
     """
     items = item_terms(benchmark)
     candidates = term_matches(docs, items, window, rare).groupBy("item_id", "doc_id", "shift").agg(
@@ -200,7 +206,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
                                 np.add.at(hit, begins + width, -1)
                         hits[row] = np.count_nonzero(np.cumsum(hit))
                     items[row] = len(found)
-                    digests.append(hashlib.sha256(",".join(sorted(found)).encode()).hexdigest())
+                    digests.append(hashlib.sha256(",".join(sorted(i for i in found if not i.startswith(NO_ITEM_ID))).encode()).hexdigest())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(sizes)), pa.array(sizes.astype(np.int64)), pa.array(hits),
                      pa.array(items), pa.array(digests), pa.array(hits > 0)],

@@ -74,6 +74,13 @@ def test_contamination_is_exact(spark, documents):
     assert not find_contamination(documents(docs), benchmark.limit(0)).where("contaminated").count()
 
 
+def test_benchmark_items_without_an_id(spark, documents):
+    benchmark = spark.createDataFrame([(None, "Élan vital!"), (None, None)], "item_id string, text string")
+    got = find_contamination(documents([(1, "with élan vital"), (2, "with Élan vital")]), benchmark).orderBy("doc_id").collect()
+    assert [(r.n_hit, r.n_items, r.contaminated) for r in got] == [(0, 0, False), (2, 1, True)]
+    assert got[1].items_sha256 == got[0].items_sha256
+
+
 def test_language_backs_off_to_character_grams(spark, documents):
     rows = [("the house and the garden are green", "en"), ("das haus und der garten sind grün", "de"), (None, "en"), ("x", None)]
     model = train(spark.createDataFrame(rows, "text string, lang string"))
