@@ -14,6 +14,8 @@ from landline.llm.page_text import extract_pages
 from landline.llm.simhash import simhash_components
 from landline.llm.substring_dedup import remove_repeated_passages
 from landline.llm.token_counts import count_tokens
+from landline.llm.token_files import read_documents, write_token_files
+from landline.session import new_run_dir
 from landline.tables import read_table
 
 
@@ -65,3 +67,9 @@ def exact_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
 def language_id_job(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document."""
     return identify_languages(read_table(spark, folder, "documents"))
+
+
+def token_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document written as token ids into Arrow files of equal-length sequences, and read back."""
+    files = write_token_files(read_table(spark, folder, "documents"), new_run_dir(spark, "token_files"))
+    return read_documents(files)
