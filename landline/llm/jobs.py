@@ -15,6 +15,7 @@ from landline.llm.simhash import simhash_components
 from landline.llm.substring_dedup import remove_repeated_passages
 from landline.llm.token_counts import count_tokens
 from landline.llm.token_files import read_documents, write_token_files
+from landline.llm.whitening import whiten
 from landline.session import new_run_dir
 from landline.tables import read_table
 
@@ -73,3 +74,8 @@ def token_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document written as token ids into Arrow files of equal-length sequences, and read back."""
     files = write_token_files(read_table(spark, folder, "documents"), new_run_dir(spark, "token_files"))
     return read_documents(files)
+
+
+def embedding_whitening_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 largest principal components, each of unit variance."""
+    return whiten(read_table(spark, folder, "embeddings"))
