@@ -2,8 +2,8 @@
 
 A corpus is a folder of file pairs, one pair per range of documents in ascending ``doc_id`` order:
 
-* ``<name>.arrow``: Arrow IPC file with ``input_ids`` (fixed-size list of uint32) and ``mask``
-  (fixed-size list of uint8: 1 for a token, 0 for the padding after the last one);
+* ``<name>.arrow``: Arrow IPC file with ``input_ids`` (fixed-size list of uint16, or of uint32 for
+  vocabularies that need it) and ``mask`` (fixed-size list of bits: false for the padding at the end);
 * ``<name>.documents.arrow``: Arrow IPC file with ``doc_id``, ``start`` (ids before it in the pair's
   token file) and ``n_tokens`` of every document.
 
@@ -106,20 +106,21 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
 class SequenceWriter:
     """Writes a stream of token ids as equal-length sequences, a full batch at a time."""
 
-    def __init__(self, sink: pa.NativeFile, sequence_tokens: int, batch_sequences: int = BATCH_SEQUENCES):
+    def __init__(self, sink: pa.NativeFile, sequence_tokens: int, largest_id: int, batch_sequences: int = BATCH_SEQUENCES):
         self.width = sequence_tokens
+        self.id_type = np.uint16 if largest_id < 1 << 16 else np.uint32
         self.batch_ids = sequence_tokens * batch_sequences
         self.schema = pa.schema([
-            ("input_ids", pa.list_(pa.uint32(), sequence_tokens)), ("mask", pa.list_(pa.uint8(), sequence_tokens)),
+            ("input_ids", pa.list_(pa.from_numpy_dtype(self.id_type), sequence_tokens)), ("mask", pa.list_(pa.bool_(), sequence_tokens)),
         ])
         self.writer = pa.ipc.new_file(sink, self.schema)
         self.waiting = bytearray()
         self.n_ids = 0
 
     def _write(self, ids: np.ndarray) -> None:
-        padded = np.zeros(-(-len(ids) // self.width) * self.width, np.uint32)
+        padded = np.zeros(-(-len(ids) // self.width) * self.width, self.id_type)
         padded[: len(ids)] = ids
-        mask = (np.arange(len(padded)) < len(ids)).astype(np.uint8)
+        mask = np.arange(len(padded)) < len(ids)
         lists = [pa.FixedSizeListArray.from_arrays(pa.array(a), self.width) for a in (padded, mask)]
         self.writer.write_batch(pa.record_batch(lists, schema=self.schema))
 
@@ -150,20 +151,18 @@ class SequenceFile:
         self.n_sequences = (batches - 1) * self.batch_sequences + self.reader.get_batch(batches - 1).num_rows if batches else 0
         self.batch = lru_cache(maxsize=1)(self.reader.get_batch)
 
-    def _column(self, batch: int, name: str) -> np.ndarray:
-        return self.batch(batch).column(name).flatten().to_numpy(zero_copy_only=True)
-
-    def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """The ids and the mask of sequence ``number``, as views of the file."""
         batch, row = divmod(number, self.batch_sequences)
-        part = slice(row * self.width, (row + 1) * self.width)
-        return self._column(batch, "input_ids")[part], self._column(batch, "mask")[part]
+        ids, mask = (self.batch(batch).column(name)[row].values for name in ("input_ids", "mask"))
+        return ids.to_numpy(zero_copy_only=True), mask
 
     def stretches(self, start: int, stop: int) -> Iterator[np.ndarray]:
         """The ids from ``start`` to before ``stop``, as one view per batch that holds some."""
         size = self.width * self.batch_sequences
         for batch in range(start // size, -(-stop // size)):
-            yield self._column(batch, "input_ids")[max(start - batch * size, 0) : stop - batch * size]
+            ids = self.batch(batch).column("input_ids").flatten().to_numpy(zero_copy_only=True)
+            yield ids[max(start - batch * size, 0) : stop - batch * size]
 
 
 def write_token_files(
@@ -196,7 +195,7 @@ def write_token_files(
             system.open_output_stream(f"{place}/{name}.documents.arrow") as index_sink,
             pa.ipc.new_file(index_sink, index_schema) as index,
         ):
-            tokens = SequenceWriter(sink, sequence_tokens)
+            tokens = SequenceWriter(sink, sequence_tokens, max(len(encoder.sizes) - 1, end_of_document))
             for batch in chain([first], batches):
                 for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                     rows = batch.slice(at, DOCUMENTS_AT_ONCE)
@@ -241,7 +240,7 @@ def read_documents(files: DataFrame) -> DataFrame:
                         for start, size in zip(rows["start"].to_pylist(), rows["n_tokens"].to_pylist(), strict=True):
                             checksum = 0
                             for ids in tokens.stretches(start, start + size):
-                                checksum = zlib.crc32(ids, checksum)
+                                checksum = zlib.crc32(ids.astype("<u4"), checksum)
                             sums.append(checksum)
                         starts = pa.array(rows["start"].to_numpy() + first_id)
                         yield pa.RecordBatch.from_arrays(

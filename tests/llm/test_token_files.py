@@ -41,9 +41,10 @@ def test_round_trip(spark, documents, library, tmp_path):
         tokens = SequenceFile(file.path)
         for number in range(tokens.n_sequences):
             ids, mask = tokens.sequence(number)
-            assert len(ids) == len(mask) == 7 and not ids.flags.owndata and not ids[mask == 0].any()
+            mask = mask.to_numpy(zero_copy_only=False)
+            assert len(ids) == len(mask) == 7 and not ids.flags.owndata and not ids[~mask].any()
             assert mask.all() or number == tokens.n_sequences - 1
-            stored.append(ids[mask == 1])
+            stored.append(ids[mask])
     assert np.array_equal(np.concatenate(stored), np.concatenate(everything))
 
 
