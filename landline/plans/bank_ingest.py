@@ -6,15 +6,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from landline.functions.times import local_time
 from landline.plans import bank_reports
 from landline.session import new_run_dir
 from landline.sources import landed_csv
+from landline.sources.batches import follow_batches, merge_small_parts, next_batch, numbered_batch, read_batches, read_parts
 from landline.streaming import bank_feeds
 from landline.streaming.runner import CATCH_UP, finish, stream_table
-from landline.tables import BANK_FEEDS, BANK_LANDING_LINES, TRANSACTION_FIELDS, read_table
+from landline.tables import BANK_FEEDS, BANK_LANDING_LINES, TRANSACTION_FIELDS, TRANSACTIONS, read_table
 
 CONSUMED_UNTIL = dt.datetime(2026, 7, 1, 0, 0, 0)
 REPORTS = (
@@ -39,7 +42,7 @@ def bank_feed_rejects(lines: DataFrame) -> DataFrame:
 
 def pending_transaction_rows(stage: DataFrame, consumed_until: dt.datetime = CONSUMED_UNTIL) -> DataFrame:
     """Stage rows loaded after the consumer's position; reading them does not move the position."""
-    return stage.where(F.col("loaded_at") > F.lit(consumed_until))
+    return stage.where(F.col("loaded_at") > local_time(consumed_until))
 
 
 def load_status(inventory: DataFrame, audit: DataFrame) -> DataFrame:
@@ -97,6 +100,43 @@ def refresh_reports(spark: SparkSession, root: str) -> dict[str, str]:
     return paths
 
 
+def start_table_reader(spark: SparkSession, table_root: str, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Copy every batch of a transactions table once, whatever merges happen to the table meanwhile."""
+
+    def copy(batches: list[Row], number: int) -> None:
+        batch = numbered_batch(spark, out, number)
+        if batch is not None:
+            batch.write("rows", read_parts(spark, table_root, "rows", TRANSACTIONS, [b.part for b in batches]))
+            batch.finish(consumed=[b.first for b in batches])
+
+    return follow_batches(spark, table_root, copy, checkpoint, trigger)
+
+
+def load_in_quarters(transactions: DataFrame, root: str, merge_every: int = 4) -> None:
+    """Append ``transactions`` to ``root/load`` by quarter of loading, merging small files on the way.
+
+    After each quarter a reader that resumes from its checkpoint copies what is new to ``root/reader``.
+    """
+    spark, table = transactions.sparkSession, f"{root}/load"
+    quarter = 4 * F.year("loaded_at") + F.quarter("loaded_at")
+    quarters = [r.quarter for r in transactions.select(quarter.alias("quarter")).distinct().orderBy("quarter").collect()]
+    for number, start in enumerate(quarters, 1):
+        batch = next_batch(spark, table)
+        batch.write("rows", transactions.where(quarter.eqNullSafe(F.lit(start))))
+        batch.finish()
+        finish([start_table_reader(spark, table, f"{root}/reader", f"{root}/_checkpoints/reader", CATCH_UP)])
+        if number % merge_every == 0 or number == len(quarters):
+            merge_small_parts(spark, table, "rows", TRANSACTIONS)
+
+
+def rows_per_file(stored: DataFrame, received: DataFrame) -> DataFrame:
+    """Rows of every landed file in a load table and at its reader."""
+    counts = [df.groupBy("source_file").agg(F.count(F.lit(1)).alias(name)) for df, name in ((stored, "rows_stored"), (received, "rows_streamed"))]
+    return counts[0].join(counts[1], "source_file", "full").select(
+        "source_file", *(F.coalesce(name, F.lit(0)).alias(name) for name in ("rows_stored", "rows_streamed"))
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------------------------
@@ -149,6 +189,13 @@ def bank_stage_to_load_job(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(load_path)
 
 
+def load_table_compaction_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Quarterly loads with a reader and merges of small files; rows stored and read per landed file."""
+    root = new_run_dir(spark, "load_table_compaction")
+    load_in_quarters(read_table(spark, tables, "bank_transactions"), root)
+    return rows_per_file(*(read_batches(spark, f"{root}/{part}", "rows", TRANSACTIONS) for part in ("load", "reader")))
+
+
 def pending_transaction_rows_job(spark: SparkSession, tables: str) -> DataFrame:
     """Stage rows loaded after the consumer's position; reading them does not move the position."""
     return pending_transaction_rows(read_table(spark, tables, "bank_transactions"))

@@ -2,76 +2,90 @@
 
 State of the successive runs, all under a folder that the caller names::
 
-    history/            one row per loaded file: counts, load time and the run that loaded it
-    stage/<table>/      typed rows per feed, with source_file, loaded_at and run_id
-    quarantine/         rejected data lines, with loaded_at and run_id
+    history/            one row per loaded file: counts and load time
+    stage/<table>/      typed rows per feed, with source_file and loaded_at
+    quarantine/         rejected data lines
 
-A run only appends, and its history comes last. Rows of a run that died before that have a run_id
-without history; no reader sees them, and the next run loads their files again.
+Each run is one batch (``landline.sources.batches``). Nobody sees the rows of a run that was stopped,
+and the next run loads its files again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landline.functions.times import local_time
 from landline.operators.latest import pick_per_key
 from landline.session import new_run_dir
-from landline.sources import landed_csv
-from landline.streaming.bank_feeds import LAYOUTS, QUARANTINE_SCHEMA, stage_schema
-from landline.streaming.runner import read_table_or_empty
+from landline.sources import landed_csv, landing_files
+from landline.sources.batches import next_batch, read_batches
+from landline.sources.large_files import RANGE_BYTES
+from landline.streaming.bank_feeds import LAYOUTS, QUARANTINE_SCHEMA, stage_schema, write_feed_tables
 from landline.tables import BANK_FEEDS, read_table
 
-RUN_ID = T.StructField("run_id", T.StringType())
 HISTORY = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("feed", T.StringType()),
     T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("rows_loaded", T.LongType()),
-    T.StructField("rows_rejected", T.LongType()), RUN_ID,
+    T.StructField("rows_rejected", T.LongType()),
 ])
 RUN_TIMES = tuple(dt.datetime(*day) for day in ((2025, 7, 1), (2026, 1, 1), (2026, 7, 1), (2027, 2, 1), (2027, 2, 1)))
 
 
 def load_history(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
     """Every loaded file with its load time and counts; with ``since``, those loaded from then on."""
-    history = read_table_or_empty(spark, f"{root}/history", HISTORY)
-    return history if since is None else history.where(F.col("loaded_at") >= F.lit(since))
-
-
-def _of_finished_runs(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    rows = read_table_or_empty(spark, f"{root}/{table}", T.StructType([*schema.fields, RUN_ID]))
-    runs = load_history(spark, root).select("run_id").distinct()
-    return rows.join(runs, "run_id", "left_semi").select(*schema.fieldNames())
+    history = read_batches(spark, root, "history", HISTORY)
+    return history if since is None else history.where(F.col("loaded_at") >= local_time(since))
 
 
 def staged_rows(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Typed rows of ``feed`` from all finished runs."""
-    return _of_finished_runs(spark, root, f"stage/{BANK_FEEDS[feed][0]}", stage_schema(feed))
+    return read_batches(spark, root, f"stage/{BANK_FEEDS[feed][0]}", stage_schema(feed))
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines rejected by all finished runs, with the reason."""
-    return _of_finished_runs(spark, root, "quarantine", QUARANTINE_SCHEMA)
+    return read_batches(spark, root, "quarantine", QUARANTINE_SCHEMA)
+
+
+def not_loaded(landed: DataFrame, files: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """Landed lines of files that ``files`` does not list and that landed up to ``run_time``."""
+    return landed.where(F.col("modified_at") <= local_time(run_time)).join(files.select("file_name"), "file_name", "left_anti")
 
 
 def load_landed_until(lines: DataFrame, root: str, run_time: dt.datetime) -> None:
-    """Load the files landed up to ``run_time`` that no earlier run on ``root`` has loaded."""
+    """Load the files landed up to ``run_time`` that no earlier run on ``root`` has loaded.
+
+    Each new line is parsed once, and the run's tables and history become visible together.
+    """
     spark = lines.sparkSession
-    done = load_history(spark, root).select("file_name")
-    new = lines.where(F.col("modified_at") <= F.lit(run_time)).join(done, "file_name", "left_anti")
-    if new.isEmpty():
-        return
-    stamp = {"loaded_at": F.lit(run_time), "run_id": F.lit(uuid.uuid4().hex)}
-    for feed, (table, layout) in BANK_FEEDS.items():
-        parsed = landed_csv.parse_feed(new.where(F.col("feed") == feed), layout)
-        landed_csv.loaded_rows(parsed, layout).withColumns(stamp).write.mode("append").parquet(f"{root}/stage/{table}")
-    checked = landed_csv.line_checks(new, LAYOUTS)
-    landed_csv.rejected_lines(checked).withColumns(stamp).write.mode("append").parquet(f"{root}/quarantine")
-    files = landed_csv.file_audit(checked).withColumns(stamp)
-    files.select(*HISTORY.fieldNames()).write.mode("append").parquet(f"{root}/history")
+    parsed = landed_csv.parsed_lines(not_loaded(lines, load_history(spark, root), run_time), LAYOUTS).persist()
+    try:
+        if not parsed.isEmpty():
+            batch, stamp = next_batch(spark, root), {"loaded_at": local_time(run_time)}
+            write_feed_tables(batch, parsed, stamp)
+            batch.write("history", landed_csv.file_audit(parsed).withColumns(stamp).select(*HISTORY.fieldNames()))
+            batch.finish()
+    finally:
+        parsed.unpersist()
+
+
+def load_csv_files(spark: SparkSession, path: str, feed: str, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Load CSV files of ``feed`` whose quoted fields may hold line breaks, however large a file is.
+
+    Returns the typed rows; records that do not parse go to ``root/quarantine``.
+    """
+    parsed_path, layout = f"{root}/parsed", BANK_FEEDS[feed][1]
+    records = landing_files.landed_records(spark, path, feed, f"{root}/records", range_bytes)
+    landed_csv.parse_feed(records, layout).write.parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    parsed.where("_reason IS NOT NULL").select(
+        "file_name", "feed", "line_number", "line", F.col("_reason").alias("reason")
+    ).write.parquet(f"{root}/quarantine")
+    return parsed.where("_reason IS NULL").select(*layout.fieldNames())
 
 
 def clean_feed(lines: DataFrame, feed: str) -> DataFrame:
@@ -111,14 +125,14 @@ def bank_incremental_loads_job(spark: SparkSession, tables: str) -> DataFrame:
     root = new_run_dir(spark, "bank_incremental_loads")
     for run_time in RUN_TIMES:
         load_landed_until(read_table(spark, tables, "bank_landing_lines"), root, run_time)
-    return load_history(spark, root).drop("run_id")
+    return load_history(spark, root)
 
 
 def bank_load_new_files_job(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Load the bank files that landed since the last run on ``root``; returns its load history."""
     root = root or new_run_dir(spark, "bank_load_new_files")
     load_landed_until(read_table(spark, tables, "bank_landing_lines"), root, dt.datetime.now(dt.UTC).replace(tzinfo=None))
-    return load_history(spark, root).drop("run_id")
+    return load_history(spark, root)
 
 
 def bank_landing_to_clean_tables_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,6 +24,7 @@ from landline.functions import json_fields as J
 from landline.operators.json_flatten import json_flatten
 from landline.operators.latest import pick_per_key
 from landline.session import materialize, new_run_dir
+from landline.sources.large_files import JSON_ELEMENTS, RANGE_BYTES, split_records
 from landline.tables import CHESS_LANDING, read_table
 
 MODES = ("blitz", "bullet", "rapid")
@@ -105,6 +106,27 @@ def shred_info(elements: DataFrame, keep_position: bool = False) -> DataFrame:
     return elements.where(F.col("feed") == "info").select(*_info_columns(F.col("element")), *extra)
 
 
+def load_profile_export(spark: SparkSession, path: str, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Typed profiles of JSON files that hold one array each, however large a file is.
+
+    A file is read by many tasks, element by element. If it is not one whole JSON array, none of its
+    elements is loaded and its name goes to ``root/quarantine``.
+    """
+    records = split_records(spark, path, JSON_ELEMENTS, f"{root}/records", range_bytes)
+    opening, closing = r"^\s*\[", r"\]\s*$"
+    first = F.col("number") == 0
+    text = F.when(first, F.regexp_replace("text", opening, "")).otherwise(F.col("text"))
+    text = F.when(F.col("last"), F.regexp_replace(text, closing, "")).otherwise(text)
+    framed = (~first | F.col("text").rlike(opening)) & (~F.col("last") | F.col("text").rlike(closing)) & F.col("closed")
+    texts = records.select("file_name", text.alias("text"), framed.alias("framed"), (first & F.col("last")).alias("only"))
+    elements = J.with_parsed(texts.where("NOT (framed AND only AND trim(text) = '')"), "text", "element")
+    elements.select("file_name", "element", (F.col("framed") & F.col("element").isNotNull()).alias("sound")).write.parquet(f"{root}/elements")
+    elements = spark.read.parquet(f"{root}/elements")
+    elements.where("NOT sound").select("file_name").distinct().write.parquet(f"{root}/quarantine")
+    whole = elements.join(spark.read.parquet(f"{root}/quarantine"), "file_name", "left_anti")
+    return whole.select(*_info_columns(F.col("element")))
+
+
 def shred_stats_rows(elements: DataFrame) -> DataFrame:
     """Stats without ``primary_key``: one row per (username key, blitz, bullet and rapid record).
 
@@ -476,7 +498,7 @@ def chess_feed_ingest_job(spark: SparkSession, tables: str, root: str | None = N
 
 
 LEADERBOARDS = (
-    "best_blitz", "best_bullet", "best_rapid", "leaders_by_mode", "best_named", "rating_by_status",
+    "best_blitz", "best_bullet", "best_rapid", "best_side_by_side", "leaders_by_mode", "best_named", "rating_by_status",
     "titled_count", "fide_ranking", "fide_by_title", "live_leaderboard",
 )
 
@@ -487,6 +509,7 @@ def write_leaderboards(stats: DataFrame, info: DataFrame, live: DataFrame, root:
         "best_blitz": best_by_mode(stats, info, "blitz"),
         "best_bullet": best_by_mode(stats, info, "bullet"),
         "best_rapid": best_by_mode(stats, info, "rapid"),
+        "best_side_by_side": best_side_by_side(stats, info),
         "leaders_by_mode": leaders_by_mode(stats, info),
         "best_named": best_named(stats, info),
         "rating_by_status": rating_by_status(stats, info),

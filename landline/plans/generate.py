@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landline.functions.times import local_time
 from landline.operators.indexing import dense_index
 from landline.session import new_run_dir
 from landline.sources import staged_files
@@ -183,7 +184,7 @@ def generate_transactions(spark: SparkSession, customers: DataFrame, n: int = 1_
     base = rows.select(
         "id",
         _uuid(seed, "transaction_id", i).alias("transaction_id"),
-        F.timestamp_add("MICROSECOND", offset_us, F.lit(start).cast("timestamp_ntz")).alias("transaction_date"),
+        F.timestamp_add("MICROSECOND", offset_us, local_time(start)).alias("transaction_date"),
         F.when(anomaly, F.round(base_amount * 10, 2)).otherwise(base_amount).alias("amount"),
         _pick(TRANSACTION_CURRENCIES, seed, "currency", i).alias("currency"),
         _pick(TRANSACTION_TYPES, seed, "transaction_type", i).alias("transaction_type"),

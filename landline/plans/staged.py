@@ -18,6 +18,9 @@ VIEW = "staged_shopper"
 WIDTH = 18
 SKIPPED_POSITION = 15
 POSITIONS = {i + 1: f.name for i, f in enumerate(SHOPPER_PROFILES.fields) if i + 1 != SKIPPED_POSITION}
+REVIEW_DATE_POSITION = 18
+#: Julian day numbers of a month in the middle of the reviews.
+FIRST_DAY, LAST_DAY = 2_452_500, 2_452_529
 SAMPLE_ROWS = 10_000
 LOOKUP_KEY = "42"
 
@@ -86,6 +89,21 @@ def staged_shopper_lookup_job(spark: SparkSession, tables: str) -> DataFrame:
     return staged_lookup(staged_shopper_scan(spark, folder))
 
 
+def staged_shoppers_by_review_date_job(spark: SparkSession, tables: str, first_day: int = FIRST_DAY, last_day: int = LAST_DAY) -> DataFrame:
+    """Customers last reviewed in a period, from the exported files that can hold them.
+
+    The run's ``lookups`` table tells how many files were opened and skipped.
+    """
+    root = new_run_dir(spark, "staged_shoppers_by_review_date")
+    folder = f"{root}/export/shopper_profiles"
+    staged_files.unload_arranged_csv(read_table(spark, tables, "shopper_profiles"), folder, "c_last_review_date_sk")
+    rows, opened, skipped = staged_files.scan_range(
+        spark, folder, f"{root}/index", WIDTH, POSITIONS, REVIEW_DATE_POSITION, first_day, last_day)
+    report = spark.createDataFrame([(first_day, last_day, opened, skipped)], "first_day int, last_day int, opened int, skipped int")
+    report.write.parquet(f"{root}/lookups")
+    return rows
+
+
 def staged_name_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Customers per first and last name, counted straight from the exported files."""
     _, folder = _export(spark, tables, "staged_name_counts")
@@ -118,3 +136,6 @@ STAGED_NAME_COUNTS_SQL = """
 SELECT c_first_name, c_last_name, COUNT(*) AS name_count FROM shopper_profiles GROUP BY 1, 2
 """
 STAGED_SAMPLE_JOIN_SQL = "SELECT * FROM shopper_profiles ORDER BY c_customer_sk LIMIT 10000"
+SHOPPERS_BY_REVIEW_DATE_SQL = f"""
+{STAGED_SHOPPER_SCAN_SQL} WHERE c_last_review_date_sk BETWEEN 2452500 AND 2452529
+"""

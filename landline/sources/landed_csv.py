@@ -78,6 +78,31 @@ def loaded_rows(parsed: DataFrame, layout: T.StructType) -> DataFrame:
     )
 
 
+def parsed_lines(lines: DataFrame, layouts: Mapping[str, T.StructType]) -> DataFrame:
+    """Every landed line as :func:`line_checks` returns it, with its typed values in ``_row_<feed>``.
+
+    One pass gives the loaded rows of all feeds (:func:`rows_of_feed`), the rejected lines and the audit.
+    """
+    split = _with_fields(lines, layouts)
+    data = is_data_line(F.col("line_number"), F.col("line"))
+    rows, reason = [], F.when(~F.col("feed").isin(*layouts) | F.col("feed").isNull(), UNKNOWN_FEED)
+    for feed, layout in layouts.items():
+        typed, own_reason = _typed_fields(F.col(f"_raw_{feed}"), F.col("_n"), layout)
+        mine = F.col("feed") == feed
+        reason = reason.when(mine, own_reason)
+        rows.append(F.when(mine & data, F.struct(*typed)).alias(f"_row_{feed}"))
+    return split.select(
+        "feed", "file_name", "modified_at", "line_number", "line", data.alias("_data"),
+        F.when(data, reason).alias("_reason"), *rows,
+    )
+
+
+def rows_of_feed(parsed: DataFrame, feed: str) -> DataFrame:
+    """The typed rows of ``feed`` among parsed lines, with their file as ``source_file``."""
+    mine = parsed.where((F.col("feed") == feed) & F.col("_data") & F.col("_reason").isNull())
+    return mine.select(f"_row_{feed}.*", F.col("file_name").alias("source_file"))
+
+
 def line_checks(lines: DataFrame, layouts: Mapping[str, T.StructType]) -> DataFrame:
     """Every landed line with ``_data`` (is a data line) and ``_reason`` (why a data line is rejected).
 

@@ -18,6 +18,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landline.sources.large_files import CSV_RECORDS, RANGE_BYTES, split_records
 from landline.streaming.runner import FILES_PER_BATCH
 
 
@@ -61,6 +62,19 @@ def landed_lines(spark: SparkSession, folder: str, feed: str | None = None, stre
     return exploded.select("feed", "file_name", "modified_at", (F.col("_pos") + 1).cast("bigint").alias("line_number"), "line")
 
 
+def landed_records(spark: SparkSession, path: str, feed: str, work: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Records of landed CSV files of any size, whose quoted fields may hold line breaks.
+
+    The shape of :func:`landed_lines`, with a whole record as ``line`` and its first line's number. A
+    file is read by many tasks; intermediate tables go to the new folder ``work``.
+    """
+    records = split_records(spark, path, CSV_RECORDS, work, range_bytes)
+    return records.select(
+        F.lit(feed).alias("feed"), "file_name", F.lit(None).cast("timestamp_ntz").alias("modified_at"),
+        (F.col("number") + 1).alias("line_number"), F.regexp_replace("text", r"\r\z", "").alias("line"),
+    )
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Inventory of files under ``folder``: path, size in bytes and modification time (content not read)."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)

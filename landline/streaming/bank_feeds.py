@@ -2,33 +2,37 @@
 
 Layout under ``root``::
 
-    stage/<table>/        typed rows per feed, with source_file and loaded_at (one file sink each)
-    quarantine/           rejected data lines with file, position, text and reason (per batch)
-    audit/                per file and micro-batch: lines read, rows loaded, rows rejected
-    load/<table>/         load tables fed from the stage tables
-    _checkpoints/<query>/ one checkpoint per query
-
-Each table has exactly one writer. Stage tables, which feed the load streams, use the file sink,
-whose log makes a replayed micro-batch invisible twice. Quarantine and audit are terminal: one
-query writes both per batch id, overwriting on replay, so they are idempotent too and every new
-line is checked once for both.
+    ingest/stage/<table>/   typed rows per feed, with source_file and loaded_at
+    ingest/quarantine/      rejected data lines with file, position, text and reason
+    ingest/audit/           per file and batch: lines read, rows loaded, rows rejected
+    load/<table>/rows/      load tables fed from the stage tables
+    _checkpoints/<query>/   one checkpoint per query
+
+One query parses every landed line once and writes all ingest tables as one batch, which readers see
+when it is complete. A promotion copies the stage rows of finished batches and records which ones it
+took, so pending rows are found from those records, not by comparing tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from landline.sources import landed_csv
-from landline.streaming.runner import (
-    append_to_table,
-    read_batch_tables,
-    read_table_or_empty,
-    start_batch_tables,
-    stream_table,
+from landline.sources.batches import (
+    Batch,
+    finished_batches,
+    follow_batches,
+    merge_small_parts,
+    numbered_batch,
+    read_batches,
+    read_parts,
 )
+from landline.streaming.runner import append_to_table, stream_table
 from landline.tables import BANK_FEEDS, TRANSACTIONS
 
 AUDIT_SCHEMA = T.StructType([
@@ -52,47 +56,52 @@ def stage_schema(feed: str) -> T.StructType:
     ])
 
 
-def start_feed_ingest(lines: DataFrame, root: str, trigger: dict,
-                      feed_lines: dict[str, DataFrame] | None = None) -> list[StreamingQuery]:
-    """Start the queries that load a stream of landed lines into stage, quarantine and audit tables.
+def write_feed_tables(batch: Batch, parsed: DataFrame, stamp: Mapping[str, Column]) -> None:
+    """Write the stage rows of every feed, rejected lines and file audit of ``parsed`` lines.
 
-    ``feed_lines`` may give each feed its own stream (for example its own landing sub-folder), so
-    that a stage query reads only that feed's files; otherwise it filters ``lines`` by feed.
+    ``parsed`` is read once per table, so pass it persisted. ``stamp`` adds columns to the stage rows.
     """
-    queries = []
-    load_time = F.current_timestamp().cast("timestamp_ntz")
-    for feed, (table, layout) in BANK_FEEDS.items():
-        source = (feed_lines or {}).get(feed)
-        own = source if source is not None else lines.where(F.col("feed") == feed)
-        parsed = landed_csv.parse_feed(own, layout)
-        rows = landed_csv.loaded_rows(parsed, layout).withColumn("loaded_at", load_time)
-        queries.append(append_to_table(rows, f"{root}/stage/{table}", f"{root}/_checkpoints/stage_{table}", trigger))
-    checked = landed_csv.line_checks(lines, LAYOUTS)
-    queries.append(start_batch_tables(
-        checked, root,
-        {"quarantine": landed_csv.rejected_lines, "audit": landed_csv.file_audit},
-        f"{root}/_checkpoints/checked", trigger,
-    ))
-    return queries
+    for feed, (table, _) in BANK_FEEDS.items():
+        batch.write(f"stage/{table}", landed_csv.rows_of_feed(parsed, feed).withColumns(dict(stamp)))
+    batch.write("quarantine", landed_csv.rejected_lines(parsed))
+    batch.write("audit", landed_csv.file_audit(parsed))
+
+
+def start_feed_ingest(lines: DataFrame, root: str, trigger: dict) -> list[StreamingQuery]:
+    """Load a stream of landed lines into stage, quarantine and audit tables, each line parsed once."""
+
+    def load(new: DataFrame, number: int) -> None:
+        batch = numbered_batch(new.sparkSession, f"{root}/ingest", number)
+        if batch is None:
+            return
+        parsed = landed_csv.parsed_lines(new, LAYOUTS).persist()
+        try:
+            write_feed_tables(batch, parsed, {"loaded_at": F.current_timestamp().cast("timestamp_ntz")})
+        finally:
+            parsed.unpersist()
+        batch.finish()
+
+    checkpoint = f"{root}/_checkpoints/ingest"
+    return [lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(**trigger).start()]
 
 
 def stage_table(spark: SparkSession, root: str, feed: str) -> DataFrame:
     table, _ = BANK_FEEDS[feed]
-    return read_table_or_empty(spark, f"{root}/stage/{table}", stage_schema(feed))
+    return read_batches(spark, f"{root}/ingest", f"stage/{table}", stage_schema(feed))
 
 
 def load_table(spark: SparkSession, root: str, feed: str) -> DataFrame:
     table, _ = BANK_FEEDS[feed]
-    return read_table_or_empty(spark, f"{root}/load/{table}", stage_schema(feed))
+    return read_batches(spark, f"{root}/load/{table}", "rows", stage_schema(feed))
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return read_batch_tables(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    return read_batches(spark, f"{root}/ingest", "quarantine", QUARANTINE_SCHEMA)
 
 
 def audit(spark: SparkSession, root: str) -> DataFrame:
-    """Per file totals over every micro-batch that read some of its lines."""
-    parts = read_batch_tables(spark, f"{root}/audit", AUDIT_SCHEMA)
+    """Per file totals over every batch that read some of its lines."""
+    parts = read_batches(spark, f"{root}/ingest", "audit", AUDIT_SCHEMA)
     return parts.groupBy("file_name", "feed").agg(
         F.sum("lines_read").cast("bigint").alias("lines_read"),
         F.sum("rows_loaded").cast("bigint").alias("rows_loaded"),
@@ -100,15 +109,26 @@ def audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def start_stage_to_load(spark: SparkSession, root: str, feed: str, trigger: dict,
-                        stage_path: str | None = None) -> StreamingQuery:
+def start_stage_to_load(spark: SparkSession, root: str, feed: str, trigger: dict) -> StreamingQuery:
     """Append newly staged rows of ``feed`` to its load table, without deduplication.
 
-    A trigger that finds no new stage files writes nothing.
+    A trigger that finds no new batch writes nothing.
     """
     table, _ = BANK_FEEDS[feed]
-    source = stream_table(spark, stage_path or f"{root}/stage/{table}", stage_schema(feed))
-    return append_to_table(source, f"{root}/load/{table}", f"{root}/_checkpoints/load_{table}", trigger)
+
+    def promote(staged: list[Row], number: int) -> None:
+        batch = numbered_batch(spark, f"{root}/load/{table}", number)
+        if batch is not None:
+            parts = [b.part for b in staged]
+            batch.write("rows", read_parts(spark, f"{root}/ingest", f"stage/{table}", stage_schema(feed), parts))
+            batch.finish(consumed=[b.first for b in staged])
+
+    return follow_batches(spark, f"{root}/ingest", promote, f"{root}/_checkpoints/load_{table}", trigger)
+
+
+def compact_load_table(spark: SparkSession, root: str, feed: str) -> list[tuple[int, int]]:
+    """Merge the small files of a load table while loads go on; files before and after, per merge."""
+    return merge_small_parts(spark, f"{root}/load/{BANK_FEEDS[feed][0]}", "rows", stage_schema(feed))
 
 
 def start_transactions_to_load(spark: SparkSession, stage_folder: str, file_name: str | None, load_path: str,
@@ -119,10 +139,11 @@ def start_transactions_to_load(spark: SparkSession, stage_folder: str, file_name
 
 
 def pending_stage_rows(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """Stage rows of ``feed`` whose landed file has not reached the load table yet.
+    """Stage rows of ``feed`` in batches that its load table has not taken yet.
 
-    Reads both tables as batches and anti-joins on ``source_file``; the promotion query's
-    checkpoint is not touched, so looking does not consume anything.
+    Opens only the files of those batches, and consumes nothing.
     """
-    loaded_files = load_table(spark, root, feed).select("source_file").distinct()
-    return stage_table(spark, root, feed).join(loaded_files, "source_file", "left_anti")
+    table, _ = BANK_FEEDS[feed]
+    taken = {number for b in finished_batches(spark, f"{root}/load/{table}") for number in b.consumed}
+    pending = [b.part for b in finished_batches(spark, f"{root}/ingest") if b.first not in taken]
+    return read_parts(spark, f"{root}/ingest", f"stage/{table}", stage_schema(feed), pending)

@@ -26,6 +26,7 @@ CASES = [
     (staged.staged_shopper_lookup_job, staged.STAGED_SHOPPER_LOOKUP_SQL),
     (staged.staged_name_counts_job, staged.STAGED_NAME_COUNTS_SQL),
     (staged.staged_sample_join_export_job, staged.STAGED_SAMPLE_JOIN_SQL),
+    (staged.staged_shoppers_by_review_date_job, staged.SHOPPERS_BY_REVIEW_DATE_SQL),
     (generate.bank_tables_export_csv_job, generate.EXPORT_COUNTS_SQL),
     (bank_insights.customer_currency_spend_job, bank_insights.CUSTOMER_CURRENCY_SPEND_SQL),
     (bank_insights.flag_rates_by_category_channel_job, bank_insights.FLAG_RATES_BY_CATEGORY_CHANNEL_SQL),

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from landline.plans import bank_reports, person
+from landline.sources.batches import finished_batches
 from landline.streaming import bank_feeds, bank_reports_stream
 from landline.streaming.runner import CATCH_UP, finish, stream_table
 from landline.tables import BANK_LANDING_LINES, PERSON_LANDING, TRANSACTIONS
@@ -146,5 +147,5 @@ def test_backlog_in_small_batches_equals_one_batch(spark, sf0001, tmp_path):
         stream = stream_table(spark, f"{tmp_path}/landing", BANK_LANDING_LINES, files_per_batch=files)
         finish(bank_feeds.start_feed_ingest(stream, root, CATCH_UP))
         audits.append({tuple(r) for r in bank_feeds.audit(spark, root).collect()})
-        assert spark.read.parquet(f"{root}/audit").select("batch_id").distinct().count() == (3 if files == 1 else 1)
+        assert len(finished_batches(spark, f"{root}/ingest")) == (3 if files == 1 else 1)
     assert audits[0] == audits[1] and audits[0]
