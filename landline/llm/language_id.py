@@ -3,24 +3,39 @@
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TRAINING_DOCUMENTS = 10_000
-MODEL_WORDS = 30_000
-MODEL_GRAMS = 50_000
+from landline.session import materialize
+
+#: Bounds per language, so that no language crowds out another.
+TRAINING_DOCUMENTS = 3_000
+MODEL_WORDS = 10_000
+MODEL_GRAMS = 15_000
 LONGEST_GRAM = 5
 UNKNOWN = "und"
 CACHED_WORDS = 300_000
 LETTERS = re.compile(r"[^\W\d_]+")
+#: Numbers such as fractions and superscripts, which the pattern takes for letters.
+NUMBERS = frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("Nl", "No"))
+NO_NUMBERS = dict.fromkeys(map(ord, NUMBERS), " ")
 PREDICTION = "doc_id bigint, lang_pred string, score double"
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    if not text.isascii() and not NUMBERS.isdisjoint(text):
+        text = text.translate(NO_NUMBERS)
+    return LETTERS.findall(text.lower())
+
+
 @dataclass
 class LanguageModel:
     """Row numbers of known words and character n-grams in a table of log frequencies per language.
@@ -61,7 +76,7 @@ EMPTY_MODEL = LanguageModel([], {}, {}, np.zeros((1, 0)))
 
 
 def gram_counts(words: dict[str, np.ndarray], size: int) -> dict[str, np.ndarray]:
-    """Counts of the ``size`` most frequent character n-grams in counted words."""
+    """Counts of the character n-grams in counted words that are among the ``size`` commonest of a language."""
     grams: dict[str, np.ndarray] = {}
     for word, n in words.items():
         padded = f"<{word}>"
@@ -69,31 +84,39 @@ def gram_counts(words: dict[str, np.ndarray], size: int) -> dict[str, np.ndarray
             for i in range(len(padded) - length + 1):
                 gram = padded[i : i + length]
                 grams[gram] = grams[gram] + n if gram in grams else n
-    return dict(sorted(grams.items(), key=lambda g: (-g[1].sum(), g[0]))[:size])
+    counts = np.array(list(grams.values()))
+    commonest = np.argsort(-counts, axis=0, kind="stable")[:size]
+    kept = np.zeros(len(counts), bool)
+    for language, places in enumerate(commonest.T):
+        kept[places[counts[places, language] > 0]] = True
+    return {gram: n for (gram, n), keep in zip(grams.items(), kept, strict=True) if keep}
 
 
 def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, words: int = MODEL_WORDS, grams: int = MODEL_GRAMS) -> LanguageModel:
-    """Fit a model on ``text`` and ``lang`` of about ``documents`` rows, drawn by a hash of the text.
+    """Fit a model on ``text`` and ``lang`` of about ``documents`` different texts per language.
 
-    Rows without text or language are ignored. The model keeps the ``words`` most frequent words and
-    the ``grams`` most frequent n-grams in them, which bounds what is sent to the driver and to every
-    task, whatever the number of labelled rows.
+    Texts are drawn by a hash, copies of one count once, and a language with fewer texts gives all it has. Rows
+    without text or language are ignored. The model keeps each language's ``words`` commonest words
+    and the ``grams`` commonest n-grams in them. This bounds what is sent to the driver and to every
+    task by the number of languages, whatever the number of labelled rows.
     """
-    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    rows = labelled.count()
-    if not rows:
-        return EMPTY_MODEL
-    share = min(1.0, documents / rows)
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    counted = drawn.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where(
-        "word <> ''").groupBy("word", "lang").agg(F.count(F.lit(1)).alias("n"))
-    top = counted.groupBy("word").agg(
-        F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")
-    ).orderBy(F.desc("n"), "word").limit(words).collect()
-    languages = sorted({lang for r in top for lang in r["by_lang"]})
+    labelled = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(F.pmod("hash", F.lit(1_000_000)) * F.col("texts") < documents * 1_000_000)
+    distinct = drawn.groupBy("lang", "hash").agg(F.first("text").alias("text"))
+    counted = distinct.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where(
+        "word <> ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    counted = materialize(counted)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    chosen = counted.withColumn("place", place).where(F.col("place") <= words).select("word").distinct()
+    rows = counted.join(chosen, "word").collect()
+    languages = sorted({r["lang"] for r in rows})
     if not languages:
         return EMPTY_MODEL
-    known = {r["word"]: np.array([r["by_lang"].get(lang, 0) for lang in languages]) for r in top}
+    number = {lang: i for i, lang in enumerate(languages)}
+    known = {word: np.zeros(len(languages), np.int64) for word in sorted({r["word"] for r in rows})}
+    for r in rows:
+        known[r["word"]][number[r["lang"]]] = r["n"]
     parts = gram_counts(known, grams)
     return LanguageModel(
         languages,
@@ -119,7 +142,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             names, shares = [], []
             for text in batch.column("text"):
-                words = LETTERS.findall((text.as_py() or "").lower())
+                words = words_of(text.as_py() or "")
                 if not words or not model.languages:
                     names.append(UNKNOWN)
                     shares.append(0.0)

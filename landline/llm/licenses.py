@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Public names of licences, in the forms in which notices spell them.
+#: Licence identifiers, as in identifier tags, and the names by which notices call them.
 NAMES = {
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0 license"],
-    "MIT": ["MIT License", "terms of the MIT License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0 license", "Apache 2.0 license"],
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
@@ -20,12 +21,15 @@ NAMES = {
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    **{f"{name}-{which}": [] for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for which in ("only", "or-later")},
 }
-#: What stands before the name in a one-sentence notice.
-OPENINGS = [
-    "Licensed under", "Released under", "Distributed under", "This work is licensed under", "This project is licensed under",
-    "This file is licensed under", "This software is released under",
-]
+#: What stands before the names in a notice or an identifier tag, in normalised form.
+NOTICE = (
+    r"^(?:(?:this|the) (?:\w+ ){1,2}is |it is )?(?:dual )?(?:licensed|released|distributed) under (?:either (?:of )?)?(?:the )?(?:terms of (?:the )?)?"
+    r"|^spdx license identifier "
+)
+#: What stands between and after the names there.
+BETWEEN_NAMES = r" (?:or|and) (?!later\b)(?:the )?| (?:see|at your option)\b.*"
 #: Sentences of full licence texts.
 SENTENCES = {
     "mit-grant": (
@@ -54,6 +58,11 @@ SENTENCES = {
     "apache-foundation-header": (
         "The ASF licenses this file to you under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
         " compliance with the License."),
+    "gpl2-title": "GNU General Public License Version 2, June 1991",
+    "gpl3-title": "GNU General Public License Version 3, 29 June 2007",
+    "lgpl3-title": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "agpl3-title": "GNU Affero General Public License Version 3, 19 November 2007",
+    "apache-title": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     "mpl2-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     **{
         key: (
@@ -65,9 +74,9 @@ SENTENCES = {
         )
     },
 }
-#: Where a sentence ends: after its closing mark ("v. 2.0" has none), after "... is free software;", whatever
+#: Where a sentence ends: after its closing mark ("v. 2.0" and "Inc. nor" have none), after "... is free software;", whatever
 #: the program's name, and at lines without letters or digits, as between the paragraphs of a comment.
-SENTENCE_END = r"(?<=[.:!?]|\bsoftware;)(?<!\bv\.)\s+(?:\d+\. |[-*] )?|\n[^\p{L}\p{N}\n]*\n\s*"
+SENTENCE_END = r"(?<=[.:!?]|\bsoftware;)(?<!\bv\.)(?!\s+nor\b)\s+(?:\d+\. |[-*] )?|\n[^\p{L}\p{N}\n]*\n\s*"
 #: Licences and the sentences that make them up, in order. Longer rules come before those they contain.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
@@ -79,6 +88,11 @@ RULES = [
     ("LGPL-2.1-or-later", ["lgpl2.1-terms"]),
     ("LGPL-3.0-or-later", ["lgpl3-terms"]),
     ("AGPL-3.0-or-later", ["agpl3-terms"]),
+    ("GPL-2.0", ["gpl2-title"]),
+    ("GPL-3.0", ["gpl3-title"]),
+    ("LGPL-3.0", ["lgpl3-title"]),
+    ("AGPL-3.0", ["agpl3-title"]),
+    ("Apache-2.0", ["apache-title"]),
     ("Apache-2.0", ["apache-header"]),
     ("Apache-2.0", ["apache-foundation-header"]),
     ("MPL-2.0", ["mpl2-header"]),
@@ -92,16 +106,22 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(plain, " +", " "))
 
 
-def known_sentences(docs: DataFrame) -> DataFrame:
-    """The fixed table of known sentences: ``sentence`` (normalised) and ``sentence_id``."""
-    def table(rows: list[tuple[str, str]]) -> DataFrame:
-        entries = F.array(*[F.struct(F.lit(key).alias("sentence_id"), F.lit(text).alias("text")) for key, text in rows])
-        return docs.sparkSession.range(1).select(F.inline(entries))
+def keys(sentence: Column) -> Column:
+    """What to look up for a normalised sentence: itself and, in a notice, each name after "named".
+
+    The holder whom a sentence names is replaced by "the copyright holder".
+    """
+    names = F.split(F.regexp_replace(sentence, NOTICE, ""), BETWEEN_NAMES)
+    holder = F.regexp_replace(sentence, "^neither the name of .+ nor the names of its", "neither the name of the copyright holder nor the names of its")
+    notice = F.concat(F.array(sentence), F.transform(names, lambda name: F.concat(F.lit("named "), name)))
+    return F.when(sentence.rlike(NOTICE), notice).otherwise(F.array(F.when(sentence.startswith("neither"), holder).otherwise(sentence)))
+
 
-    names = table([(f"{key}-named", the + name) for key, names in NAMES.items() for name in names for the in ("", "the ")])
-    notices = names.withColumn("opening", F.explode(F.array(*map(F.lit, OPENINGS)))).select(
-        "sentence_id", F.concat_ws(" ", "opening", "text").alias("text"))
-    return table(list(SENTENCES.items())).union(notices).select(normalised(F.col("text")).alias("sentence"), "sentence_id").distinct()
+def known_sentences(docs: DataFrame) -> DataFrame:
+    """The fixed table of known sentences and names: ``sentence`` (normalised) and ``sentence_id``."""
+    names = [(f"{key}-named", f"named {name}") for key, names in NAMES.items() for name in (key, *names)]
+    entries = F.array(*[F.struct(F.lit(key).alias("sentence_id"), F.lit(text).alias("text")) for key, text in [*SENTENCES.items(), *names]])
+    return docs.sparkSession.range(1).select(F.inline(entries)).select(normalised(F.col("text")).alias("sentence"), "sentence_id").distinct()
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -121,7 +141,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     known = F.broadcast(known_sentences(docs))  # a few hundred rows, fixed by the tables above
     found = cut(SENTENCE_END, 0).union(cut(r"\s*\n\s*", 1))
-    sequences = found.withColumn("sentence", normalised(F.col("sentence"))).join(known, "sentence").groupBy("doc_id", "kind").agg(
+    found = found.withColumn("sentence", normalised(F.col("sentence"))).withColumn("sentence", F.explode(keys(F.col("sentence"))))
+    sequences = found.join(known, "sentence").groupBy("doc_id", "kind").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("place", "sentence_id"))), lambda s: s["sentence_id"]).alias("ids")
     )
     text = F.concat(F.lit(" "), F.array_join("ids", "  "), F.lit(" "))

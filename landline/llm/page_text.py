@@ -20,10 +20,13 @@ DROPPED_LABELS = frozenset((
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "contentinfo", "cookie", "cookies", "menu", "navigation", "newsletter", "notice", "promo", "related", "share", "sidebar",
     "social", "sponsored", "ad-banner", "ad-container", "comment-list", "comments-area", "cookie-banner", "cookie-notice", "main-menu",
-    "related-posts", "share-buttons", "site-footer", "social-share",
+    "masthead", "related-posts", "share-buttons", "site-footer", "site-header", "social-share",
 ))
-#: Elements that hold the main text whatever their labels say.
-NEVER_DROPPED = MAIN | {"body", "html"}
+#: Of these, the ones that a paragraph of an article may be dropped for.
+AD_LABELS = frozenset(("ad", "ads", "advert", "advertisement", "promo", "sponsored"))
+#: Parts of hyphenated names that mark the same, unless the name tells how a page is laid out.
+DROPPED_PARTS = frozenset(("advert", "advertisement", "breadcrumb", "breadcrumbs", "comments", "cookie", "menu", "nav", "navbar", "newsletter", "sidebar"))
+LAYOUT_PARTS = frozenset(("closed", "has", "layout", "no", "open", "with", "without", "wrap", "wrapper"))
 BLOCKS = frozenset((
     "address", "article", "blockquote", "body", "dd", "details", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4",
     "h5", "h6", "header", "hr", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tr", "ul",
@@ -44,21 +47,42 @@ TEXTS = "page_id bigint, url string, text string, n_chars bigint"
 
 
 class MainText(HTMLParser):
-    """Collects text blocks, those inside an article or main element apart from the rest."""
+    """Collects text blocks, those inside an article or main element apart from the rest.
 
-    def __init__(self):
+    ``labels`` says whether class, id and role may mark an element as no main text.
+    """
+
+    def __init__(self, labels: bool = True):
         super().__init__(convert_charrefs=True)
+        self.labels = labels
         self.blocks: dict[bool, list[str]] = {True: [], False: []}
+        self.plain = {True: 0, False: 0}  # characters outside of links
         self.open: list[str] = []
-        self.main_depth = 0
+        self.elements: list[str] = []
         self.dropped: str | None = None
         self.inside_dropped: list[str] = []
+        self.has_main = False
+
+    def inside(self, *tags: str) -> bool:
+        return not set(tags).isdisjoint(self.elements)
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.open).split()):
-            self.blocks[self.main_depth > 0].append(text)
+            self.blocks[self.inside(*MAIN)].append(text)
         self.open = []
 
+    def drops(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether an element that starts here holds no main text."""
+        if tag in DROPPED or tag == "header" and not self.inside(*MAIN) or tag == "article" and self.inside("article"):
+            return True
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().replace("_", "-").split()
+        if not names or not self.labels or tag in ("html", "body", "main") or tag == "article" and not self.inside(*MAIN):
+            return False
+        if tag == "p" and self.inside(*MAIN):
+            return not AD_LABELS.isdisjoint(names)
+        parts = [set(name.split("-")) for name in names]
+        return not DROPPED_LABELS.isdisjoint(names) or tag != "article" and any(p & DROPPED_PARTS and not p & LAYOUT_PARTS for p in parts)
+
     def handle_starttag(self, tag, attrs):
         if self.dropped:
             if tag not in IMPLIED_ENDS.get(self.dropped, ()) or not ENCLOSING.isdisjoint(self.inside_dropped):
@@ -66,18 +90,18 @@ class MainText(HTMLParser):
                     self.inside_dropped.append(tag)
                 return
             self.dropped = None
-        labels = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        drops = tag in DROPPED or tag == "header" and not self.main_depth
-        labelled = labels and tag not in NEVER_DROPPED and not DROPPED_LABELS.isdisjoint(labels.replace("_", "-").split())
-        if tag not in VOID and (drops or labelled):
+        if tag not in VOID and self.drops(tag, attrs):
             if tag in BLOCKS or tag in DROPPED:
                 self.end_block()
             self.dropped, self.inside_dropped = tag, []
-        elif tag in BLOCKS:
+            return
+        if tag in BLOCKS:
             self.end_block()
-            self.main_depth += tag in MAIN
         elif tag in SPACED:
             self.open.append(" ")
+        if tag in TRACKED or tag == "a":
+            self.elements.append(tag)
+            self.has_main |= tag == "main"
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -90,32 +114,44 @@ class MainText(HTMLParser):
                 while self.inside_dropped.pop() != tag:
                     pass
                 return
-            outer = self.dropped in IMPLIED_ENDS and tag in TRACKED and tag != "p"
-            if tag != self.dropped and not outer:
+            if tag != self.dropped and (tag == "p" or tag not in self.elements):
                 return
             ended, self.dropped = self.dropped, None
             if tag == ended:
                 return
         if tag in BLOCKS:
             self.end_block()
-            self.main_depth -= tag in MAIN and self.main_depth > 0
+        if tag in self.elements:
+            while self.elements.pop() != tag:
+                pass
 
     def handle_data(self, data):
         if not self.dropped:
             self.open.append(data)
+            if not self.inside("a"):
+                self.plain[self.inside(*MAIN)] += len(data)
+
+    def text(self) -> str:
+        """The blocks of the article, or those outside if they hold more text, as where articles are teasers."""
+        main = self.has_main and self.blocks[True] or self.plain[True] >= self.plain[False]
+        return "\n\n".join(self.blocks[bool(main)] or self.blocks[not main])
 
 
 def main_text(html: str) -> str:
     """The text blocks of a page's article, joined by blank lines.
 
-    Without an article or main element, every block outside of menus, headers, footers, sidebars,
-    notices, adverts, forms and comments counts.
+    Without an article or main element that holds most of the text, every block outside of menus,
+    headers, footers, sidebars, notices, adverts, forms and comments counts. If that leaves nothing,
+    labels were misleading, and only the kind of an element counts.
     """
-    parser = MainText()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    return "\n\n".join(parser.blocks[True] or parser.blocks[False])
+    for labels in (True, False):
+        parser = MainText(labels)
+        parser.feed(html)
+        parser.close()
+        parser.end_block()
+        if text := parser.text():
+            return text
+    return ""
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

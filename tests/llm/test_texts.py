@@ -115,6 +115,48 @@ def test_labels_and_missing_end_tags(spark):
     assert [r.text for r in extract_pages(rows).orderBy("page_id").collect()] == list(pages.values())
 
 
+def test_articles_in_careless_markup(spark):
+    long = "Long text. " * 30
+    pages = {
+        f"<body><div><nav><a>Menu</a></div><article><p>{long}</article>": long.strip(),
+        f"<article><a href=x>Teaser</a> short</article><div class=content><p>{long}</div>": long.strip(),
+        "<main><h1>A</h1><p class='notice'>Mind this.<p class='promo'>Buy</main>": "A\n\nMind this.",
+        "<div class='site-header'>S</div><div class='nav-menu'>N</div><p>Text<div class='sidebar-left'>L</div><section class='comments-section'>C": "Text",
+        f"<article><p>{long}<article><p>First comment</article><p>End</article>": f"{long.strip()}\n\nEnd",
+        "<div class='sidebar-left'><p>All there is</div>": "All there is",
+        "<div class='content-sidebar-wrap'><p>Wrapped</div>": "Wrapped",
+    }
+    rows = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id bigint, url string, html string")
+    assert [r.text for r in extract_pages(rows).orderBy("page_id").collect()] == list(pages.values())
+
+
+def test_short_license_notices(documents):
+    held = SENTENCES["bsd-endorsement"].replace("the copyright holder", "Writers & Sons, Inc.")
+    notices = {
+        "// SPDX-License-Identifier: Apache-2.0\nint main;": ["Apache-2.0"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": ["Apache-2.0", "MIT"],
+        "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+        "Licensed under either of the MIT license or Apache-2.0 license at your option.": ["Apache-2.0", "MIT"],
+        "   GNU GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n Copyright (C)": ["GPL-3.0"],
+        "\n\n".join([*(SENTENCES[f"bsd-{k}"] for k in ("grant", "source", "binary")), held]): ["BSD-3-Clause"],
+        "This project is licensed under the MIT License agreement of Writers": [],
+        "The SPDX-License-Identifier is Apache-2.0 or so": [], "MIT": [], "He licensed under the table": [],
+    }
+    got = {r.doc_id: r.licenses for r in scan_licenses(documents(enumerate(notices))).collect()}
+    assert got == dict(enumerate(notices.values()))
+
+
+def test_every_language_keeps_its_share(spark, documents):
+    many = [(f"the house number {chr(97 + i % 26)}{chr(97 + i // 26)} and the garden", "en") for i in range(300)]
+    rows = [*many, *[("la maison est verte", "fr")] * 500, ("talo on vihreä", "fi")]
+    model = train(spark.createDataFrame(rows, "text string, lang string"), documents=50, words=3, grams=40)
+    assert model.languages == ["en", "fi", "fr"] and {"talo", "on", "maison"} <= set(model.words)
+    texts = [(1, "the garden"), (2, "vihreä talo"), (3, "la maison"), (4, "½ ² Ⅷ"), (5, "x² talo")]
+    got = {r.doc_id: r.lang_pred for r in predict(documents(texts), model).collect()}
+    assert got == {1: "en", 2: "fi", 3: "fr", 4: "und", 5: "fi"}
+
+
 def test_wrapped_license_headers(documents):
     gnu = (
         "{} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the"
