@@ -6,6 +6,8 @@ hands it on; all but the last return the columns of ``documents`` unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,18 +21,18 @@ from landline.tables import read_table
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` of id and text, since ids may be NULL or shared by different texts."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull()))
+    """``docs`` with a ``_row_key`` of id and text, since ids may be NULL or shared by different texts."""
+    return docs.withColumn("_row_key", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull()))
 
 
 def _by_key(docs: DataFrame) -> DataFrame:
     """``docs`` as operators read them, with the key in place of the id."""
-    return _keyed(docs).withColumn("doc_id", F.col("row_key")).drop("row_key")
+    return _keyed(docs).withColumn("doc_id", F.col("_row_key")).drop("_row_key")
 
 
 def _matching(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with their ``row_key``, whose key is a ``doc_id`` of ``kept``."""
-    return _keyed(docs).join(kept.select(F.col("doc_id").alias("row_key")), "row_key", "left_semi")
+    """The rows of ``docs``, with their ``_row_key``, whose key is a ``doc_id`` of ``kept``."""
+    return _keyed(docs).join(kept.select(F.col("doc_id").alias("_row_key")), "_row_key", "left_semi")
 
 
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -39,15 +41,19 @@ def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 def _first_of_each(docs: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
     """The key, as ``doc_id``, of the first document of each ``component_id``: by ``order``, then key."""
-    places = _keyed(docs).select("row_key", F.struct(*order, "row_key").alias("place"))
-    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
-    return places.join(members, "row_key").groupBy("component_id").agg(F.min("place").alias("place")).select(
-        F.col("place.row_key").alias("doc_id"))
+    places = _keyed(docs).select("_row_key", F.struct(*order, "_row_key").alias("place"))
+    members = groups.select(F.col("doc_id").alias("_row_key"), "component_id").distinct()
+    return places.join(members, "_row_key").groupBy("component_id").agg(F.min("place").alias("place")).select(
+        F.col("place._row_key").alias("doc_id"))
+
 
+def known_language(spark: SparkSession, docs: DataFrame, folder: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Keep documents in one of ``languages``; by default in any that the labelled documents teach.
 
-def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language: NULL texts and texts without letters."""
-    return _keep(docs, identify_languages(_by_key(docs)).where(F.col("lang_pred") != UNKNOWN))
+    NULL texts and texts without letters have no language.
+    """
+    found = identify_languages(_by_key(docs)).where(F.col("lang_pred") != UNKNOWN)
+    return _keep(docs, found if languages is None else found.where(F.col("lang_pred").isin(*languages)))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,7 +61,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     groups = exact_duplicates(_by_key(docs)).withColumnRenamed("text_sha256", "component_id")
     size = F.char_length(F.coalesce("text", F.lit("")))
     first = _first_of_each(docs, groups, (-size).alias("order"), F.col("doc_id"))
-    return _matching(docs, first).dropDuplicates(["row_key"]).select(docs.columns)
+    return _matching(docs, first).dropDuplicates(["_row_key"]).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
