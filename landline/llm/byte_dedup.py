@@ -8,9 +8,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landline.llm.frequent import compare_names, stored
 from landline.llm.substring_dedup import NO_ID, identified, identity, with_ranges
 from landline.llm.text_arrays import as_signed, byte_hash, first_of_each, mix, text_slices, winnow
 
@@ -93,7 +94,7 @@ def next_ranks(texts: DataFrame, undecided: DataFrame, size: int, parts: int, le
                     ["doc_id", "digest", "position", "low", "core", "whole", "copies", "settled"],
                 )
 
-    listed = undecided.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("position", "low", "settled")).alias("groups"))
+    listed = undecided.groupBy("doc_id", "digest").agg(F.collect_set(F.struct("position", "low", "settled")).alias("groups"))
     return texts.join(listed, ["doc_id", "digest"]).select("doc_id", "digest", "text", "groups").mapInArrow(rank, RANKED)
 
 
@@ -106,24 +107,20 @@ def repeated_strings(texts: DataFrame, length: int = STRING_BYTES) -> DataFrame:
     ranked again by longer cores (145, 369, 397, then 400 bytes), until they are unique or the core has the
     full length. One group of each repeated ``whole`` goes on as a witness for others.
     Further repeats within one document are left to :func:`remove_repeated_strings`.
+    Each round is written to the shared folder, so a lost executor costs its part of one round.
     """
     found = None
     ranked = first_ranks(texts, length)
     for size, following in zip(ROUNDS, (*ROUNDS[1:], 0), strict=True):
-        core = Window.partitionBy("core", "low")
-        whole = Window.partitionBy("core", "low", "whole")
-        judged = ranked.repartition("core").withColumns({
-            "copies": F.sum("copies").over(whole),
-            "nth": F.row_number().over(whole.orderBy("doc_id", "digest", "position")),
-            "mixed": F.min("whole").over(core) != F.max("whole").over(core),
-        })
+        judged = compare_names(stored(ranked, "ranks"), F.struct("doc_id", "digest", "position"))
+        judged = stored(judged.where("(copies > 1 and not settled) or (mixed and is_first)"), "judged-ranks")
         covered = judged.where("copies > 1 and not settled").select(
             "doc_id", "digest", F.greatest(F.lit(0), F.col("position") - F.col("low") - size + 1).alias("start"),
             (F.col("position") - F.col("low") + length).alias("stop"),
         )
         found = covered if found is None else found.union(covered)
         if following:
-            undecided = judged.where("mixed and nth = 1").withColumn("settled", F.expr("settled or copies > 1"))
+            undecided = judged.where("mixed and is_first").withColumn("settled", F.expr("settled or copies > 1"))
             ranked = next_ranks(texts, undecided, following, size // following, length)
     return found
 
