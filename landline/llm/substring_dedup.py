@@ -9,9 +9,10 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landline.llm.frequent import compare_names, stored
 from landline.llm.text_arrays import (
     SPACE_BYTES, RollingHash, as_signed, byte_class, byte_hash, first_of_each, mix, text_slices, winnow, word_spans,
 )
@@ -119,6 +120,13 @@ def passages_around(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     return docs.mapInArrow(extend, ANCHORS)
 
 
+def compare(places: DataFrame) -> DataFrame:
+    """Add to each place whether it is the first with its context, and whether its seed has several contexts."""
+    named = stored(places, "places").select(
+        "doc_id", "digest", "position", F.col("seed").alias("core"), F.lit(0).alias("low"), F.col("context").alias("whole"), F.lit(1).alias("copies"))
+    return compare_names(named, F.struct("doc_id", "digest", "position")).select("doc_id", "digest", "position", "is_first", "mixed")
+
+
 def repeated_passages(texts: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     """Word ranges covered by passages that start earlier in another place: ``doc_id, digest, start, stop``.
 
@@ -126,21 +134,18 @@ def repeated_passages(texts: DataFrame, length: int = PASSAGE_WORDS) -> DataFram
     whole reach repeats an earlier one, all of it is covered. Only the first anchor of each distinct
     reach is left, and only if its seed has several; those are extended word by word.
     Repeats of a whole reach within one document are left to :func:`remove_repeated_passages`.
-    Rows that repeat a document list the same anchors, which share a rank.
+    Rows that repeat a document list the same anchors, which come first together.
+    Both steps are written to the shared folder, so a lost executor costs its part of one step.
     """
-    same = Window.partitionBy("seed", "context").orderBy("doc_id", "digest", "position")
-    seed = Window.partitionBy("seed")
-    found = anchors(texts, length).repartition("seed").withColumns({
-        "nth": F.rank().over(same),
-        "contested": F.min("context").over(seed) != F.max("context").over(seed),
-    }).where("nth > 1 or contested")
-    whole = found.where("nth > 1").select(
+    found = compare(anchors(texts, length))
+    found = stored(found.where("not is_first or mixed"), "repeated-anchors")
+    whole = found.where("not is_first").select(
         "doc_id", "digest", F.greatest(F.lit(0), F.col("position") - ANCHORS_AMONG + 1).alias("start"),
         (F.col("position") + length).alias("stop")
     )
-    open_ = found.where("nth = 1").groupBy("doc_id", "digest").agg(F.collect_set("position").alias("positions"))
+    open_ = found.where("is_first").groupBy("doc_id", "digest").agg(F.collect_set("position").alias("positions"))
     contested = texts.join(open_, ["doc_id", "digest"]).select("doc_id", "digest", "text", "positions")
-    single = passages_around(contested, length).distinct().withColumn("nth", F.row_number().over(same)).where("nth > 1").select(
+    single = compare(passages_around(contested, length)).where("not is_first").select(
         "doc_id", "digest", F.col("position").alias("start"), (F.col("position") + length).alias("stop")
     )
     return whole.union(single)
