@@ -19,7 +19,7 @@ def parse(text: Column) -> Column:
     """VARIANT of a JSON text; NULL when the text is not exactly one JSON value.
 
     The parser ignores what follows a complete value, so the text must also parse as the only
-    element of an array and as the only value of an object. An object that repeats a key is no value.
+    element of an array and as the only value of an object.
     """
     inside = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
     return F.when(_is_alone(text), F.try_variant_get(inside, "$.d", "variant"))
@@ -29,12 +29,21 @@ def _is_alone(text: Column) -> Column:
     return F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>")) == 1
 
 
+def accept_repeated_keys(df: DataFrame) -> None:
+    """Let objects that repeat a key parse in the session of ``df``; the last value counts.
+
+    Such objects are valid JSON, but Spark refuses them as VARIANT unless the session allows them.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``, the VARIANT parsed from column ``text``, computed once per row.
 
     The parse sits behind a generator (``inline`` of a one-element array), so filters and
     projections that read ``out`` several times never copy the parser into each of them.
     """
+    accept_repeated_keys(df)
     return df.select("*", F.inline(F.array(F.struct(parse(F.col(text)).alias(out)))))
 
 
@@ -44,6 +53,7 @@ def with_elements(df: DataFrame, text: str, out: str) -> DataFrame:
     NULL for anything that is not exactly one JSON array. Spark limits the size of one VARIANT, so a
     large array is read element by element instead of as one value.
     """
+    accept_repeated_keys(df)
     inside = F.from_json(F.concat(F.lit('{"d":'), F.col(text), F.lit("}")), "d array<variant>")["d"]
     alone = F.size(F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), "array<string>")) == 1
     return df.select("*", F.inline(F.array(F.struct(F.when(alone, inside).alias(out)))))
