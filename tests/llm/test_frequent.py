@@ -30,3 +30,9 @@ def test_compare_names(spark, most):
 def test_compare_no_names(spark):
     table = spark.createDataFrame([], "place bigint, core bigint, low int, whole bigint, copies bigint")
     assert compare_names(table, F.struct("place")).count() == 0
+
+
+def test_places_are_grouped_once_by_core_and_once_by_whole(spark):
+    table = spark.createDataFrame([(1, 2, 0, 3, 1)], "place bigint, core bigint, low int, whole bigint, copies bigint")
+    plan = compare_names(table, F.struct("place"))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(line.lstrip(" +-:").startswith("Window ") for line in plan.splitlines()) == 2
